@@ -1,9 +1,14 @@
-"""Helpers to compare a Spark result with a plain-SQL statement of it."""
+"""Helpers to compare a Spark result with a plain-SQL statement of it.
+
+The comparison is a multiset difference computed inside DuckDB over Arrow
+data, so results with millions of rows compare in seconds.  Doubles are
+rounded to a fixed number of digits on both sides first.
+"""
 
 from __future__ import annotations
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stowage.schema import ALL_SCHEMAS
@@ -18,29 +23,42 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalise(pdf: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
-    out = pdf.copy()
-    for c in out.columns:
-        if pd.api.types.is_float_dtype(out[c]):
-            out[c] = out[c].round(digits)
-        elif pd.api.types.is_bool_dtype(out[c]) or out[c].dtype == object:
-            out[c] = out[c].astype(object)
-        elif pd.api.types.is_integer_dtype(out[c]):
-            out[c] = out[c].astype("Int64").astype(object)
-    out = out.where(pd.notna(out), None)
-    return out.sort_values(list(out.columns), key=lambda s: s.map(lambda v: (v is None, str(v)))).reset_index(drop=True)
-
-
-def frames_equal(spark_df: DataFrame, expected: pd.DataFrame) -> tuple[bool, str]:
-    """Whether a Spark result equals an expected frame, ignoring row order."""
-    got = spark_df.toPandas()
-    if list(got.columns) != list(expected.columns):
-        return False, f"columns {list(got.columns)} != {list(expected.columns)}"
-    a, b = normalise(got), normalise(expected)
-    if len(a) != len(b):
-        return False, f"{len(a)} rows != {len(b)} rows"
-    diff = [(i, a.iloc[i].tolist(), b.iloc[i].tolist()) for i in range(len(a))
-            if a.iloc[i].tolist() != b.iloc[i].tolist()]
-    if diff:
-        return False, f"{len(diff)} rows differ, first {diff[:3]}"
+def _rounded(con: duckdb.DuckDBPyConnection, view: str, digits: int) -> str:
+    cols = con.execute(f"DESCRIBE {view}").fetchall()
+    exprs = []
+    for name, typ, *_ in cols:
+        q = f'"{name}"'
+        exprs.append(f"round({q}, {digits}) AS {q}" if typ in ("DOUBLE", "FLOAT") or typ.startswith("DECIMAL")
+                     else q)
+    return f"SELECT {', '.join(exprs)} FROM {view}"
+
+
+def compare_arrow(got: pa.Table, expected: pa.Table, digits: int = 6) -> tuple[bool, str]:
+    """Whether two tables hold the same multiset of rows (column names in order)."""
+    if got.column_names != expected.column_names:
+        return False, f"columns {got.column_names} != {expected.column_names}"
+    if got.num_rows != expected.num_rows:
+        return False, f"{got.num_rows} rows != {expected.num_rows} rows"
+    con = duckdb.connect()
+    con.register("got_t", got)
+    con.register("exp_t", expected)
+    a, b = _rounded(con, "got_t", digits), _rounded(con, "exp_t", digits)
+    extra = con.execute(f"SELECT * FROM ({a} EXCEPT ALL {b}) LIMIT 3").fetchall()
+    missing = con.execute(f"SELECT * FROM ({b} EXCEPT ALL {a}) LIMIT 3").fetchall()
+    if extra or missing:
+        return False, f"unexpected {extra}, missing {missing}"
     return True, "ok"
+
+
+def frames_equal(spark_df: DataFrame, expected, digits: int = 6) -> tuple[bool, str]:
+    """Whether a Spark result equals an expected Arrow table or pandas frame,
+    ignoring row order."""
+    got = spark_df.toArrow()
+    if not isinstance(expected, pa.Table):
+        expected = pa.Table.from_pandas(expected, preserve_index=False)
+    return compare_arrow(got, expected, digits)
+
+
+def sql_result(con: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
+    """Run a statement and return its rows as Arrow."""
+    return con.sql(sql).to_arrow_table()
