@@ -84,3 +84,47 @@ def last_before(events: DataFrame, keys: list[str], value_col: str, out_col: str
     unkeyed = events.where(~has_key).withColumn(
         out_col, F.lit(None).cast(events.schema[value_col].dataType))
     return out.unionByName(unkeyed)
+
+
+def prefix_max_before(events: DataFrame, keys: list[str], values: dict[str, Column],
+                      bounds: list[int], order_col: str = "seq") -> DataFrame:
+    """Add one column per entry of ``values``: the largest value of that
+    expression over earlier rows (by ``order_col``) with the same ``keys``.
+
+    With ``values`` of the form ``when(<event>, seq)`` this is "the seq of the
+    latest earlier event of that kind on this key", which is all a replay
+    needs when an event's effect does not depend on the state it meets.
+    Rows with a null key get nulls.  ``order_col`` must be unique per key.
+    """
+    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    tmp = {out: f"_v_{out}" for out in values}
+    keyed = events.where(has_key).withColumn("_rng", range_of(F.col(order_col), bounds))
+    for out, expr in values.items():
+        keyed = keyed.withColumn(tmp[out], expr)
+
+    inside = Window.partitionBy(*keys, "_rng").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    scanned = keyed
+    for out in values:
+        scanned = scanned.withColumn(f"_in_{out}", F.max(tmp[out]).over(inside))
+
+    # At most one summary row per (key, range): the carry never holds a hot key's rows.
+    summary = keyed.groupBy(*keys, "_rng").agg(*[F.max(tmp[o]).alias(f"_s_{o}") for o in values])
+    carry = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_rng", *[F.max(f"_s_{o}").over(carry).alias(f"_c_{o}") for o in values])
+
+    out = scanned.join(summary, [*keys, "_rng"], "left")
+    for o in values:
+        out = out.withColumn(o, F.greatest(f"_in_{o}", f"_c_{o}"))
+    drop = ["_rng", *tmp.values(), *[f"_in_{o}" for o in values], *[f"_c_{o}" for o in values]]
+    out = out.drop(*drop)
+    unkeyed = events.where(~has_key)
+    for o in values:
+        unkeyed = unkeyed.withColumn(o, F.lit(None).cast("long"))
+    return out.unionByName(unkeyed)
+
+
+def order_bounds(df: DataFrame, order_col: str = "seq") -> list[int]:
+    """Range cut points for a replay scan, sized from the session's shuffle width."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return range_bounds(df, order_col, max(16, 2 * parts))

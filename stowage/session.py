@@ -53,3 +53,29 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stowa
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to mark a finished write)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(p, True).close()
+
+
+class Stager:
+    """Materialises intermediate results under one work folder.
+
+    A result used by several outputs is written once and read back, so it
+    is computed once and its lineage is cut; the folder is on the shared
+    checkpoint storage, so a lost executor never loses it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def __call__(self, df, name: str):
+        path = f"{self.folder}/stage/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
