@@ -9,6 +9,7 @@ the batch job's over the whole log, one per request.
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,8 +32,13 @@ def _split(src: str, log: str, dest: str, parts: int = 4) -> list[pa.Table]:
 
 
 def _arrive(chunks: list[pa.Table], log: str, dest: str, which: range) -> None:
+    """Write the files in order, each with a later modification time: the
+    file source takes files in the order they arrived."""
+    base = time.time()
     for i in which:
-        pq.write_table(chunks[i], f"{dest}/{log}-{i}.parquet")
+        path = f"{dest}/{log}-{i}.parquet"
+        pq.write_table(chunks[i], path)
+        os.utime(path, (base + i, base + i))
 
 
 @pytest.mark.parametrize("stream,batch,log", [
