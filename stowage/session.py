@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     opt = spark.sparkContext._jsc.sc().getCheckpointDir()
     if opt.isDefined():
         return str(opt.get()).rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is as shared as it gets.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stowage-"))
+        return checkpoint_root(spark)
     raise RuntimeError(
         "No shared checkpoint folder: set spark.checkpoint.dir "
         "or call SparkContext.setCheckpointDir before running write jobs")
