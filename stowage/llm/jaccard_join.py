@@ -34,6 +34,7 @@ WIDTH = 5
 COUNTED = np.uint64(1 << 63)
 COMMON = 1 << 16
 BLOCK_SHINGLES = 1 << 21
+FILTER_BITS = 1 << 25
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -183,16 +184,34 @@ def _link_group(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([keys[x] for x, _ in links], pa.int64()), "b": pa.array([keys[y] for _, y in links], pa.int64())})
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of each text that has the class it is expected to have."""
-    for batch in batches:
-        keys, data, keep = batch.column("class").to_pylist(), [], []
-        for k, s in enumerate(shingle_sets(batch.column("text"), WIDTH)):
-            if _digest(s) == keys[k]:
-                keep.append(k)
-                data.append(s.tobytes())
-        rows = batch.select(["class", "group", "blocks"]).take(pa.array(keep, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(data, pa.binary())], ["class", "group", "blocks", "shingles"])
+def _bits_of(classes: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` with the bit of each class set; its size doesn't depend on the table's."""
+    bit = F.pmod("class", F.lit(FILTER_BITS))
+    found = (classes.select(F.floor(bit / 64).alias("word"), F.expr("shiftleft(1L, cast(pmod(class, 64) as int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    words = np.zeros(FILTER_BITS // 64, np.uint64)
+    words[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return words
+
+
+def _sets_in(bitmap: np.ndarray):
+    """Sets of the texts whose class may be wanted, once for each task that meets the class."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
+        for batch in batches:
+            keys, data = [], []
+            for s in shingle_sets(batch.column(0), WIDTH):
+                key = _digest(s)
+                bit = key % FILTER_BITS
+                if int(bitmap[bit // 64]) >> bit % 64 & 1 and key not in given:
+                    if len(given) >= 1 << 20:
+                        given.clear()
+                    given.add(key)
+                    keys.append(key)
+                    data.append(s.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(data, pa.binary())], ["class", "shingles"])
+
+    return run
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,7 +225,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     stage = Stager(docs.sparkSession, new_work_dir(docs.sparkSession, "jaccard-join"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stage(rows.mapInArrow(_describe, "id long, class long, n long, counted long"), "classes")
-    classes = described.where("n > 0").groupBy("class").agg(F.min("id").alias("carrier"), F.first("n").alias("n"), F.first("counted").alias("counted"))
+    classes = described.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.first("counted").alias("counted"))
 
     postings = rows.select("text").mapInArrow(_post, "hash long, class long, late int")
     shared = postings.repartition("hash").sortWithinPartitions("hash", "class").mapInArrow(_shared, "hash long, class long, late int, held_by int")
@@ -220,11 +239,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     least = prefixes.groupBy("hash").agg(F.min("class").alias("a"), F.count("*").alias("held")).where("held > 1")
     groups = connected_components(prefixes.join(least, "hash").select("a", F.col("class").alias("b")), stage, "groups")
 
-    members = stage(groups.join(classes, F.col("node") == F.col("class")).select("class", "carrier", "n", F.col("root").alias("group")), "members")
+    members = stage(groups.join(classes, F.col("node") == F.col("class")).select("class", "n", F.col("root").alias("group")), "members")
     large = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    wanted = members.join(large, "group").select("class", "carrier", "group", "blocks")
-    sets = (rows.join(wanted, F.col("id").eqNullSafe(F.col("carrier"))).select("class", "group", "blocks", "text")
-            .mapInArrow(_sets, "class long, group long, blocks int, shingles binary"))
+    sets = (rows.select("text").mapInArrow(_sets_in(_bits_of(members)), "class long, shingles binary")
+            .join(members.join(large, "group").select("class", "group", "blocks"), "class"))
     block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     paired = (sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
