@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stowage.llm.merging import RememberedWords, merge_word
 
 SPACE = "▁"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 SHORT_WORD = 64
 ROWS_AT_ONCE = 1024
 _RUNS = re.compile(" +[^ ]*|[^ ]+")

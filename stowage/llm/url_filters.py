@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.session import Stager, new_work_dir
+
 
 class UrlRule(NamedTuple):
     """Blocks or allows a host with its subdomains, below a path."""
@@ -84,8 +86,10 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     Returns ``host, n, bad, mean, bound``: shrunk rate of bad pages and its lower
     bound.  Pages without a label or a host are left out.  No labels give no reputations.
     """
-    hosts = (outcomes.where("bad is not null and host <> ''").groupBy("host")
-             .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("double")).alias("bad"))
+    # Written once: every level starts from these few counts, not from the pages.
+    stage = Stager(outcomes.sparkSession, new_work_dir(outcomes.sparkSession, "url-filters"))
+    hosts = (stage(outcomes.where("bad is not null and host <> ''").groupBy("host")
+                   .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("double")).alias("bad")), "hosts")
              .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))

@@ -16,7 +16,7 @@ import numpy as np
 
 from stowage.llm.merging import RememberedWords, merge_word
 
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 750_000
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ſ]{1,60}")
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[^\\W\\d_]+|\\d|(?:[^\\w]|_)+")
 
@@ -42,7 +42,7 @@ class WordTokenizer:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self._ranks = {(a, b): k for k, (a, b) in enumerate(pairs)}
         self._shown = _visible_bytes()
-        self._parts = RememberedWords(self._merged, REMEMBERED_WORDS // 2)
+        self._parts = RememberedWords(self._merged, REMEMBERED_WORDS)
         self._words = RememberedWords(self._encode_word, REMEMBERED_WORDS)
 
     def _merged(self, part: str) -> bytes:
