@@ -34,11 +34,11 @@ MARKER = "_COMMITTED"
 
 def read_log_stream(spark: SparkSession, folder: str, log_name: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """The log's parquet files in ``folder`` (``<log_name>*.parquet``) as a stream."""
-    reader = spark.readStream.schema(LOG_SCHEMAS[log_name]).option("pathGlobFilter", f"{log_name}*.parquet")
+    """The log in ``folder`` as a stream: files named ``<log_name>*.parquet``, or folders of part files so named."""
+    reader = spark.readStream.schema(LOG_SCHEMAS[log_name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{log_name}*.parquet")
 
 
 def _committed_batches(spark: SparkSession, root: str) -> list[int]:

@@ -76,3 +76,9 @@ def test_quarantine_matches_checks(spark, small_dir, scratch):
     nulls = {r["seq"]: ("null_file_id" if r["file_id"] is None else "null_disk_id")
              for r in place if r["file_id"] is None or r["disk_id"] is None}
     assert {(r.seq, r.rule) for r in got if r.log_name == "place_requests"} == set(nulls.items())
+
+
+def test_log_stored_as_part_files(spark, small_dir, scratch):
+    spark.read.parquet(f"{small_dir}/link_requests.parquet").repartition(3).write.parquet(f"{scratch}/logs/link_requests.parquet")
+    got = jobs.stream_link_requests(spark, small_dir, f"{scratch}/out", f"{scratch}/logs").collect()
+    assert got and {tuple(r) for r in got} == {tuple(r) for r in writes.apply_link_requests(spark, small_dir).collect()}
