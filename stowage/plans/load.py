@@ -39,12 +39,12 @@ def classify(df: DataFrame, table: str) -> DataFrame:
     (null, range or key; null when the row passes these three)."""
     cols = SNAPSHOT_SCHEMAS[table].fieldNames()
     keys = SNAPSHOT_KEYS[table]
-    distinct = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    rows_per_key = distinct.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-                                  ).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    distinct = (df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+                .withColumn("rule", row_rule_class(RULES_BY_TABLE[table])))
+    # Only rows that are sound by themselves compete for a key.
+    rows_per_key = distinct.where("rule is null").groupBy(*keys).agg(F.count("*").alias("_rows"))
     return (distinct.join(rows_per_key, keys, "left")
-            .withColumn("rule", F.coalesce(row_rule_class(RULES_BY_TABLE[table]),
-                                           F.when(F.col("_rows") > 1, F.lit("key"))))
+            .withColumn("rule", F.coalesce("rule", F.when(F.col("_rows") > 1, F.lit("key"))))
             .drop("_rows"))
 
 
@@ -89,7 +89,7 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     quarantine = reduce(DataFrame.unionByName, [
         checked[t].where(F.col("rule").isNotNull()).select(
             F.lit(t).alias("table_name"), "rule",
-            F.to_json(F.struct(*SNAPSHOT_SCHEMAS[t].fieldNames())).alias("row"))
+            F.to_json(F.struct(*SNAPSHOT_SCHEMAS[t].fieldNames()), {"ignoreNullFields": "false"}).alias("row"))
         for t in checked])
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     reduce(DataFrame.unionByName, [_summary(checked[t], t) for t in checked]).coalesce(1).write.mode(

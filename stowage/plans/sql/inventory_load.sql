@@ -1,19 +1,19 @@
 -- Rows read, repeats, clean and quarantined distinct rows of each snapshot table.
 WITH f AS (SELECT file_id, file_type, size, COUNT(*) AS c FROM stored_files GROUP BY ALL),
-fk AS (SELECT file_id, COUNT(*) AS n FROM f WHERE file_id IS NOT NULL GROUP BY file_id),
+fk AS (SELECT file_id, COUNT(*) AS n FROM f WHERE file_id > 0 AND size >= 0 AND file_type IS NOT NULL GROUP BY file_id),
 fr AS (SELECT f.*, CASE WHEN f.file_id IS NULL OR file_type IS NULL OR size IS NULL THEN 'null'
                         WHEN f.file_id <= 0 OR size < 0 THEN 'range'
                         WHEN fk.n > 1 THEN 'key' END AS rule
        FROM f LEFT JOIN fk ON fk.file_id = f.file_id),
 d AS (SELECT disk_id, company, speed, free_space, cost, COUNT(*) AS c FROM disks GROUP BY ALL),
-dk AS (SELECT disk_id, COUNT(*) AS n FROM d WHERE disk_id IS NOT NULL GROUP BY disk_id),
+dk AS (SELECT disk_id, COUNT(*) AS n FROM d WHERE disk_id > 0 AND speed > 0 AND cost > 0 AND free_space >= 0 AND company IS NOT NULL GROUP BY disk_id),
 dr AS (SELECT d.*, CASE WHEN d.disk_id IS NULL OR company IS NULL OR speed IS NULL OR free_space IS NULL
                              OR cost IS NULL THEN 'null'
                         WHEN d.disk_id <= 0 OR speed <= 0 OR free_space < 0 OR cost <= 0 THEN 'range'
                         WHEN dk.n > 1 THEN 'key' END AS rule
        FROM d LEFT JOIN dk ON dk.disk_id = d.disk_id),
 r AS (SELECT ram_id, company, size, COUNT(*) AS c FROM ram_modules GROUP BY ALL),
-rk AS (SELECT ram_id, COUNT(*) AS n FROM r WHERE ram_id IS NOT NULL GROUP BY ram_id),
+rk AS (SELECT ram_id, COUNT(*) AS n FROM r WHERE ram_id > 0 AND size > 0 AND company IS NOT NULL GROUP BY ram_id),
 rr AS (SELECT r.*, CASE WHEN r.ram_id IS NULL OR company IS NULL OR size IS NULL THEN 'null'
                         WHEN r.ram_id <= 0 OR size <= 0 THEN 'range'
                         WHEN rk.n > 1 THEN 'key' END AS rule

@@ -9,6 +9,8 @@ import pytest
 from stowage.plans import catalog, load, reference_sql
 from stowage.sources.parquet import SchemaMismatch, read_table
 from stowage.testing import duckdb_over, frames_equal, sql_result
+from stowage.plans.load import load_snapshot
+from stowage.schema import SNAPSHOT_SCHEMAS
 
 
 def test_load_matches_sql(spark, odd_dir, scratch):
@@ -38,3 +40,20 @@ def test_clear_keeps_schema_and_views_then_drop_twice(spark, small_dir, scratch)
     first = {r.table_name: r.existed for r in catalog.drop_inventory_tables(spark, db).collect()}
     second = {r.table_name: r.existed for r in catalog.drop_inventory_tables(spark, db).collect()}
     assert all(first.values()) and not any(second.values())
+
+
+def test_each_rule_quarantines_its_rows(spark, scratch):
+    tables = {  # invented rows: the second file 5 breaks a range rule, so the first keeps its key
+        "stored_files": [(5, "wav", 1), (5, "wav", -1), (6, None, 1), (7, "a", 1), (7, "b", 1), (8, "c", 1), (8, "c", 1)],
+        "disks": [(1, "x", 1, 0, 1), (2, "x", 0, 0, 1)],
+        "ram_modules": [(1, "x", 1), (1, "y", 1)],
+        "file_placements": [(5, 1), (7, 1), (8, 2), (None, 1)],
+        "ram_attachments": [(1, 1)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SNAPSHOT_SCHEMAS[name]).write.parquet(f"{scratch}/in/{name}.parquet")
+    got = {r[0]: tuple(r)[1:] for r in load_snapshot(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert got == {"stored_files": (7, 1, 2, 4), "disks": (2, 0, 1, 1), "ram_modules": (2, 0, 0, 2),
+                   "file_placements": (4, 0, 1, 3), "ram_attachments": (1, 0, 0, 1)}
+    broken = spark.read.parquet(f"{scratch}/out/quarantine").where("rule = 'null' and table_name = 'stored_files'").first()
+    assert broken["row"] == '{"file_id":6,"file_type":null,"size":1}'
