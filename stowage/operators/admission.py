@@ -36,7 +36,6 @@ from stowage.functions.scan import order_bounds, prefix_max_before
 from stowage.inventory import Inventory
 from stowage.operators.mutations import unique_by_key
 from stowage.schema import ALREADY_EXISTS, BAD_PARAMS, ERROR, NOT_EXISTS, OK
-from stowage.session import new_work_dir
 
 
 # Pair requests
@@ -117,6 +116,7 @@ def apply_pair_log(inv: Inventory, log: DataFrame, work_dir: str) -> tuple[DataF
 _FOLD_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("disk_id", T.LongType()),
+    T.StructField("epoch", T.LongType()),
     T.StructField("file_id", T.LongType()),
     T.StructField("kind", T.IntegerType()),
     T.StructField("status", T.StringType()),
@@ -124,21 +124,22 @@ _FOLD_SCHEMA = T.StructType([
     T.StructField("placed", T.BooleanType()),
 ])
 
-_ADD, _REMOVE = 0, 1
-_NEVER = -2        # no remove of the file yet
-_FROM_SNAPSHOT = -1  # placed before the log started
+ADD, REMOVE = 0, 1
+NEVER = -2        # no remove of the file yet
+FROM_SNAPSHOT = -1  # placed before the log started
 
 
 def _fold_disks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold each disk's requests in seq order; rows arrive sorted by (disk_id, seq).
+    """Fold each disk's requests in seq order; rows arrive sorted by (disk_id, epoch, seq).
 
+    A disk that was deleted and inserted again starts over in a new ``epoch``.
     Per row: ``kind`` (add/remove), ``size``, ``free0`` (the disk's stored
     free space), ``snap`` (the pair was in the snapshot) and ``last_remove``
     (seq of the latest earlier remove of the file on any disk).  A pair is
     on the disk when its latest placing (snapshot or accepted add) is later
     than the file's latest remove.
     """
-    disk = None
+    disk = epoch = None
     free = 0
     placed_at: dict[int, int] = {}
     for pdf in batches:
@@ -147,6 +148,7 @@ def _fold_disks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         delta = np.zeros(n, dtype=np.int64)
         placed = np.zeros(n, dtype=bool)
         disks = pdf["disk_id"].to_numpy()
+        epochs = pdf["epoch"].to_numpy()
         kinds = pdf["kind"].to_numpy()
         files = pdf["file_id"].to_numpy()
         sizes = pdf["size"].to_numpy()
@@ -155,13 +157,13 @@ def _fold_disks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         removes = pdf["last_remove"].to_numpy()
         seqs = pdf["seq"].to_numpy()
         for i in range(n):
-            if disks[i] != disk:
-                disk, free, placed_at = disks[i], int(free0[i]), {}
+            if disks[i] != disk or epochs[i] != epoch:
+                disk, epoch, free, placed_at = disks[i], epochs[i], int(free0[i]), {}
             f = int(files[i])
-            latest = placed_at.get(f, _FROM_SNAPSHOT if snaps[i] else None)
+            latest = placed_at.get(f, FROM_SNAPSHOT if snaps[i] else None)
             on_disk = latest is not None and latest > int(removes[i])
             size = int(sizes[i])
-            if kinds[i] == _ADD:
+            if kinds[i] == ADD:
                 if size > free:
                     status[i] = BAD_PARAMS
                 elif on_disk:
@@ -177,10 +179,16 @@ def _fold_disks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if on_disk:
                     free += size
                     delta[i] = size
-        yield pd.DataFrame({"seq": seqs, "disk_id": disks, "file_id": files, "kind": kinds,
+        yield pd.DataFrame({"seq": seqs, "disk_id": disks, "epoch": epochs, "file_id": files, "kind": kinds,
                             "status": status, "delta": delta, "placed": placed})
 
 
+def fold_placements(rows: DataFrame) -> DataFrame:
+    """Status, change of free space and placing of each row, with disks folded in parallel."""
+    return (rows.repartition("disk_id", "epoch").sortWithinPartitions("disk_id", "epoch", "seq")
+            .mapInPandas(_fold_disks, _FOLD_SCHEMA))
+
+
 def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
                     stage=None) -> tuple[DataFrame, Inventory]:
     """Add and remove requests for placements, keeping free space in step.
@@ -210,12 +218,11 @@ def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
 
     # Only requests that can move free space are folded; the rest are decided here.
     fold_in = (scanned.where(live & (is_add | F.col("action").eqNullSafe("remove")))
-               .select("seq", "disk_id", "file_id",
-                       F.when(is_add, F.lit(_ADD)).otherwise(F.lit(_REMOVE)).cast("int").alias("kind"),
+               .select("seq", "disk_id", F.lit(NEVER).cast("long").alias("epoch"), "file_id",
+                       F.when(is_add, F.lit(ADD)).otherwise(F.lit(REMOVE)).cast("int").alias("kind"),
                        "size", "free0", F.coalesce("snap", F.lit(False)).alias("snap"),
-                       F.coalesce("_lr", F.lit(_NEVER)).alias("last_remove")))
-    folded = (fold_in.repartition("disk_id").sortWithinPartitions("disk_id", "seq")
-              .mapInPandas(_fold_disks, _FOLD_SCHEMA))
+                       F.coalesce("_lr", F.lit(NEVER)).alias("last_remove")))
+    folded = fold_placements(fold_in)
     if stage is not None:
         folded = stage(folded, "placement-fold")
 
@@ -224,20 +231,20 @@ def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
         .when(is_add, F.lit(NOT_EXISTS)).otherwise(F.lit(OK)).alias("status"),
         F.lit(0).cast("long").alias("refunded"))
     from_fold = folded.select("seq", "status",
-                              F.when(F.col("kind") == _REMOVE, F.col("delta")).otherwise(F.lit(0))
+                              F.when(F.col("kind") == REMOVE, F.col("delta")).otherwise(F.lit(0))
                               .cast("long").alias("refunded"))
 
     # Links a remove takes off: placements of the file alive just before it.
     # Snapshot pairs alive until the file's first remove; accepted adds alive
     # until the next remove after them.
     adds = folded.where("placed").select("file_id", "disk_id", F.col("seq").alias("_at"))
-    established = snap_pairs.select("file_id", "disk_id", F.lit(_FROM_SNAPSHOT).cast("long").alias("_at")
+    established = snap_pairs.select("file_id", "disk_id", F.lit(FROM_SNAPSHOT).cast("long").alias("_at")
                                     ).unionByName(adds)
     removes = reqs.where(is_remove).select("seq", "file_id")
     nxt = prefix_max_before(removes, ["file_id"],
                             {"_prev": F.col("seq")}, order_bounds(reqs))
     # Each remove covers placements made after the previous remove of the file.
-    window_of = nxt.select("seq", "file_id", F.coalesce("_prev", F.lit(_NEVER)).alias("_prev"))
+    window_of = nxt.select("seq", "file_id", F.coalesce("_prev", F.lit(NEVER)).alias("_prev"))
     removed_links = (established.join(window_of, "file_id")
                      .where((F.col("_at") > F.col("_prev")) & (F.col("_at") < F.col("seq")))
                      .groupBy("seq").agg(F.count("*").alias("_links")))
@@ -254,7 +261,3 @@ def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
                  .withColumn("free_space", F.col("free_space") + F.coalesce("_delta", F.lit(0)))
                  .select(inv.disks.columns))
     return outcomes, inv.with_(placements=final.select(inv.placements.columns), disks=new_disks)
-
-
-def pair_work_dir(inv: Inventory, name: str = "pair-matching") -> str:
-    return new_work_dir(inv.files.sparkSession, name)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.inventory import Inventory
-from stowage.operators import admission, analytics, mutations
+from stowage.operators import admission, analytics, mutations, replay
 from stowage.schema import SNAPSHOT_SCHEMAS
 from stowage.session import Stager, new_work_dir, path_exists, touch
 from stowage.sources.parquet import load_inventory, load_log
@@ -144,20 +144,54 @@ def cost_by_type_after_placements(spark: SparkSession, folder: str) -> DataFrame
     return analytics.cost_by_type(after.with_(placements=placed, disks=disks))
 
 
+LOGS = ["file_requests", "disk_requests", "ram_requests", "pair_requests", "place_requests", "link_requests"]
+
+
+def replay_all_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all six logs, merged into one arrival order, to one shared inventory.
+
+    Writes the five final tables and returns ``log, seq, status`` of every request.
+    """
+    def apply(stage: Stager):
+        return replay.replay_all(load_inventory(spark, folder), {name: load_log(spark, folder, name) for name in LOGS}, stage)
+    return run_write(spark, "replay_all_requests", apply, list(SNAPSHOT_SCHEMAS), ["log", *_STATUS], out_dir)
+
+
 def request_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcomes per log and status when each request log is applied to the snapshot.
+    """Outcomes per log and status after all logs are applied in one arrival order."""
+    outcomes = replay_all_requests(spark, folder)
+    return outcomes.groupBy(F.col("log").alias("log_name"), "status").agg(F.count("*").alias("requests"))
+
+
+# Key of each table, and its other columns under the names that the change report gives them.
+_REPORTED = {
+    "stored_files": (["file_id"], {"label": "file_type", "size": "size"}),
+    "disks": (["disk_id"], {"label": "company", "speed": "speed", "free_space": "free_space", "cost": "cost"}),
+    "ram_modules": (["ram_id"], {"label": "company", "size": "size"}),
+    "file_placements": (["file_id", "disk_id"], {}),
+    "ram_attachments": (["ram_id", "disk_id"], {}),
+}
+
+
+def inventory_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that the merged logs add to, remove from or alter in the inventory.
 
-    Each log is applied on its own to the same starting inventory, the way
-    a batch of one kind of request is applied; the counts are for monitoring
-    how many requests each batch would accept and why it rejects the rest.
+    One row per changed key, with the final values; a key deleted and inserted again
+    with the same values has not changed.
     """
-    runs = {
-        "file_requests": apply_file_requests, "disk_requests": apply_disk_requests,
-        "ram_requests": apply_ram_requests, "pair_requests": apply_pair_requests,
-        "place_requests": apply_place_requests, "link_requests": apply_link_requests,
-    }
-    parts = [job(spark, folder).select(F.lit(log).alias("log_name"), "status") for log, job in runs.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("log_name", "status").agg(F.count("*").alias("requests"))
+    out = new_work_dir(spark, "inventory-changes")
+    replay_all_requests(spark, folder, out)
+    before, report = load_inventory(spark, folder).tables(), None
+    for name, (keys, values) in _REPORTED.items():
+        def shaped(table: DataFrame, side: str) -> DataFrame:
+            fields = [(F.col(values[c]) if c in values else F.lit(None)).cast("string" if c == "label" else "long").alias(c)
+                      for c in ("label", "size", "speed", "free_space", "cost")]
+            link = F.col("disk_id") if len(keys) == 2 else F.lit(0).cast("long")
+            return table.select(F.col(keys[0]).alias("item_id"), link.alias("link_disk_id"), F.struct(*fields).alias(side))
+        old = shaped(mutations.unique_by_key(before[name], keys), "old")
+        both = old.join(shaped(spark.read.parquet(f"{out}/{name}"), "new"), ["item_id", "link_disk_id"], "full")
+        change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+        part = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+            F.lit(name).alias("table_name"), "item_id", "link_disk_id", change.alias("change"), "new.*")
+        report = part if report is None else report.unionByName(part)
+    return report

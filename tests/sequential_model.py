@@ -41,6 +41,7 @@ def _pairs(rows: list[dict], a: str, b: str) -> set:
 class Model:
     def __init__(self, folder: str):
         self.folder = folder
+        self.only: dict | None = None
         self.files = _by_key(_rows(folder, "stored_files"), "file_id", ["file_type", "size"])
         self.disks = _by_key(_rows(folder, "disks"), "disk_id", ["company", "speed", "free_space", "cost"])
         self.rams = _by_key(_rows(folder, "ram_modules"), "ram_id", ["company", "size"])
@@ -48,6 +49,8 @@ class Model:
         self.attachments = _pairs(_rows(folder, "ram_attachments"), "ram_id", "disk_id")
 
     def requests(self, log: str, action: str | None = None) -> list[dict]:
+        if self.only is not None:
+            return [self.only]
         seen: dict = {}
         for r in _rows(self.folder, log):
             if action is None or r.get("action") == action:
@@ -210,6 +213,18 @@ class Model:
         self.placements = {(f, d) for f, ds in on_file.items() for d in ds}
         return out
 
+    def all_logs(self) -> set:
+        """(log, seq, status) of all logs, merged into one arrival order."""
+        steps = {"file_requests": self.file_log, "disk_requests": self.disk_log, "ram_requests": self.ram_log,
+                 "pair_requests": self.pair_log, "place_requests": self.place_log, "link_requests": self.link_log}
+        merged = sorted(((r["seq"], log, r) for log in steps for r in self.requests(log)), key=lambda x: x[:2])
+        out = set()
+        for seq, log, self.only in merged:
+            status = steps[log]()[seq]
+            out.add((log, seq, status[0] if isinstance(status, tuple) else status))
+        self.only = None
+        return out
+
     # Tables as row sets
 
     def table(self, name: str) -> set:
