@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BRANCHES = 64
+
 
 def range_bounds(df: DataFrame, order_col: str = "seq", ranges: int = 64,
                  accuracy: int = 10000) -> list[int]:
@@ -41,49 +43,22 @@ def range_bounds(df: DataFrame, order_col: str = "seq", ranges: int = 64,
 def range_of(col: Column, bounds: list[int]) -> Column:
     """Index of the range holding ``col``: range i is (bounds[i-1], bounds[i]].
 
-    A balanced tree of comparisons, so each row costs log2(len(bounds)) steps
-    inside generated code.
+    Up to ``BRANCHES`` bounds are a balanced tree of comparisons inside generated
+    code.  With more, the tree finds a block of bounds and the rest is counted in
+    that block, so the generated code doesn't grow with the number of ranges.
     """
-    def build(lo: int, hi: int) -> Column:
+    def build(marks: list[int], lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(col <= F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(bounds))
-
-
-def last_before(events: DataFrame, keys: list[str], value_col: str, out_col: str,
-                bounds: list[int], order_col: str = "seq",
-                initial: DataFrame | None = None, initial_col: str | None = None) -> DataFrame:
-    """Add ``out_col``: the last non-null ``value_col`` of an earlier row with
-    the same ``keys`` (by ``order_col``), else the key's value in ``initial``,
-    else null.  Rows with a null key get null.
-
-    ``order_col`` must be unique among rows of one key.
-    """
-    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    keyed = events.where(has_key).withColumn("_rng", range_of(F.col(order_col), bounds))
-
-    inside = Window.partitionBy(*keys, "_rng").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    scanned = keyed.withColumn("_in", F.last(value_col, ignorenulls=True).over(inside))
-
-    summary = keyed.groupBy(*keys, "_rng").agg(
-        F.max_by(value_col, F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_last"))
-    carry = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_carry", F.last("_last", ignorenulls=True).over(carry))
-    if initial is not None:
-        summary = summary.join(initial.select(*keys, F.col(initial_col).alias("_init")), keys, "left")
-    else:
-        summary = summary.withColumn("_init", F.lit(None))
-
-    out = (scanned.join(summary.select(*keys, "_rng", "_carry", "_init"), [*keys, "_rng"], "left")
-           .withColumn(out_col, F.coalesce("_in", "_carry", F.col("_init").cast(
-               events.schema[value_col].dataType)))
-           .drop("_rng", "_in", "_carry", "_init"))
-    unkeyed = events.where(~has_key).withColumn(
-        out_col, F.lit(None).cast(events.schema[value_col].dataType))
-    return out.unionByName(unkeyed)
+        return F.when(col <= F.lit(marks[mid]), build(marks, lo, mid)).otherwise(build(marks, mid + 1, hi))
+    if len(bounds) <= BRANCHES:
+        return build(bounds, 0, len(bounds))
+    step = -(-len(bounds) // BRANCHES)
+    ends = bounds[step - 1::step]
+    before = build(ends, 0, len(ends)) * step
+    block = F.slice(F.expr(f"array({','.join(f'{b}L' for b in bounds)})"), before + 1, F.lit(step))
+    return before + F.size(F.filter(block, lambda b: b < col))
 
 
 def prefix_max_before(events: DataFrame, keys: list[str], values: dict[str, Column],
