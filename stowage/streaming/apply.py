@@ -1,35 +1,46 @@
-"""Apply a request log as a stream, exactly once per request.
+"""Apply a request log as a stream, exactly once per request and in the order of seq.
 
 The log is read with Structured Streaming's file source.  Each micro-batch
 goes through ``foreachBatch``:
 
-1. rows sharing a seq are one request, and a request already answered by an
-   earlier batch is dropped (an anti-join with the written statuses, read
-   only from seq ranges the batch can touch);
+1. rows sharing a seq are one request, and requests that an earlier batch has
+   answered are dropped;
 2. the batch is applied with the same DataFrame operators as the batch jobs,
-   starting from the state the last committed batch wrote;
-3. the new state tables and the batch's statuses are written under the
-   batch id, then a marker commits the batch.
-
-The stream's checkpoint records which batches finished.  A batch that
-failed half way is run again by Spark with the same id and rows; it starts
-from the same committed state and overwrites its own partial output, so no
-request is applied or reported twice and none is lost.
+   starting from the newest state that holds no later request.  Requests that
+   were applied after that state are applied again with the batch's own, so
+   the result doesn't depend on the order in which files arrive;
+3. the new requests, the state tables and the statuses are written under the
+   batch id, then an empty file commits the batch.
+
+A batch that failed half way is run again by Spark with the same id and rows;
+it starts from the same committed state and overwrites its own partial output,
+so no request is lost or reported twice.  Files in order cost one pass each; a
+late file costs another pass over the requests that follow its first one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.inventory import Inventory
-from stowage.schema import LOG_SCHEMAS, SNAPSHOT_SCHEMAS
-from stowage.session import Stager, path_exists, touch
+from stowage.schema import SNAPSHOT_SCHEMAS, LOG_SCHEMAS
+from stowage.session import Stager, touch
 from stowage.sources.parquet import load_inventory
 
-MARKER = "_COMMITTED"
+
+class Commit(NamedTuple):
+    """A finished batch, the highest seq applied by then, and the batch whose tables hold the state."""
+
+    batch: int
+    high: int
+    state: int
+
+
+SNAPSHOT = Commit(-1, -(1 << 63), -1)
 
 
 def read_log_stream(spark: SparkSession, folder: str, log_name: str,
@@ -41,20 +52,6 @@ def read_log_stream(spark: SparkSession, folder: str, log_name: str,
     return reader.parquet(f"{folder}/{log_name}*.parquet")
 
 
-def _committed_batches(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 class StreamApplier:
     """Keeps the state tables of one stream under ``out_dir``.
 
@@ -71,50 +68,62 @@ class StreamApplier:
         self.tables = tables
         self.columns = columns
 
-    def state_before(self, batch_id: int) -> Inventory:
-        inv = load_inventory(self.spark, self.snapshot_folder)
-        earlier = [b for b in _committed_batches(self.spark, f"{self.out_dir}/state") if b < batch_id]
-        if not earlier:
-            return inv
-        last = f"{self.out_dir}/state/batch={earlier[-1]}"
-        stored = inv.tables()
-        for t in self.tables:
-            stored[t] = self.spark.read.schema(SNAPSHOT_SCHEMAS[t]).parquet(f"{last}/{t}")
+    def commits(self) -> list[Commit]:
+        """The snapshot and all finished batches, in order."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.out_dir}/commits")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+        return [SNAPSHOT, *sorted(Commit(*map(int, n.split("_"))) for n in names)]
+
+    def state_at(self, commit: Commit) -> Inventory:
+        stored = load_inventory(self.spark, self.snapshot_folder).tables()
+        if commit.state >= 0:
+            for t in self.tables:
+                stored[t] = self.spark.read.schema(SNAPSHOT_SCHEMAS[t]).parquet(f"{self.out_dir}/state/batch={commit.state}/{t}")
         return Inventory.from_tables(stored)
 
-    def answered(self, batch_id: int, low_seq: int) -> DataFrame | None:
-        done = [b for b in _committed_batches(self.spark, f"{self.out_dir}/statuses") if b < batch_id]
-        if not done:
-            return None
-        paths = [f"{self.out_dir}/statuses/batch={b}" for b in done]
-        return self.spark.read.parquet(*paths).where(F.col("seq") >= low_seq).select("seq")
+    def _later(self, commits: list[Commit], low: int) -> tuple[Commit, DataFrame | None]:
+        """The newest state before ``low``, and the requests applied since then."""
+        base = [c for c in commits if c.high < low][-1]
+        paths = [f"{self.out_dir}/requests/batch={c.batch}" for c in commits if c.batch > base.batch and c.state == c.batch]
+        return base, self.spark.read.parquet(*paths) if paths else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        state_dir = f"{self.out_dir}/state/batch={batch_id}"
-        status_dir = f"{self.out_dir}/statuses/batch={batch_id}"
-        if path_exists(self.spark, f"{status_dir}/{MARKER}"):
+        commits = self.commits()
+        last = commits[-1]
+        if last.batch >= batch_id:
             return
         stage = Stager(self.spark, f"{self.out_dir}/work/batch={batch_id}")
-        requests = stage(batch.dropDuplicates(["seq"]), "requests")
-        low = requests.agg(F.min("seq")).first()[0]
-        if low is not None:
-            seen = self.answered(batch_id, low)
-            if seen is not None:
-                requests = requests.join(seen, "seq", "left_anti")
-        outcomes, inv = self.apply_log(self.state_before(batch_id), requests, stage)
+        new = stage(batch.dropDuplicates(["seq"]), "arrived")
+        span = F.min("seq").alias("low"), F.max("seq").alias("high")
+        seqs = new.agg(*span).first()
+        if seqs.low is not None and seqs.low <= last.high:
+            _, later = self._later(commits, seqs.low)
+            new = stage(new.join(later.select("seq"), "seq", "left_anti"), "unanswered")
+            seqs = new.agg(*span).first()
+        if seqs.low is None:
+            touch(self.spark, f"{self.out_dir}/commits/{batch_id}_{last.high}_{last.state}")
+            return
+        new.write.mode("overwrite").parquet(f"{self.out_dir}/requests/batch={batch_id}")
+        base, later = self._later(commits, seqs.low)
+        requests = new if later is None else stage(new.unionByName(later), "requests")
+        outcomes, inv = self.apply_log(self.state_at(base), requests, stage)
         stored = inv.tables()
         for t in self.tables:
-            stored[t].select(*SNAPSHOT_SCHEMAS[t].fieldNames()).write.mode("overwrite").parquet(f"{state_dir}/{t}")
-        touch(self.spark, f"{state_dir}/{MARKER}")
-        outcomes.select(*self.columns).write.mode("overwrite").parquet(status_dir)
-        touch(self.spark, f"{status_dir}/{MARKER}")
+            stored[t].select(*SNAPSHOT_SCHEMAS[t].fieldNames()).write.mode("overwrite").parquet(
+                f"{self.out_dir}/state/batch={batch_id}/{t}")
+        outcomes.select(*self.columns).write.mode("overwrite").parquet(f"{self.out_dir}/statuses/batch={batch_id}")
+        touch(self.spark, f"{self.out_dir}/commits/{batch_id}_{max(last.high, seqs.high)}_{batch_id}")
 
     def statuses(self) -> DataFrame:
-        done = _committed_batches(self.spark, f"{self.out_dir}/statuses")
-        if not done:
+        """One row per request: its status by the last batch that applied it."""
+        paths = [f"{self.out_dir}/statuses/batch={c.batch}" for c in self.commits() if c.batch >= 0 and c.state == c.batch]
+        if not paths:
             return self.spark.createDataFrame([], "seq bigint, status string")
-        return self.spark.read.parquet(*[f"{self.out_dir}/statuses/batch={b}" for b in done]).select(
-            *self.columns)
+        answers = self.spark.read.option("basePath", f"{self.out_dir}/statuses").parquet(*paths)
+        others = [c for c in self.columns if c != "seq"]
+        return answers.groupBy("seq").agg(F.max(F.struct("batch", *others)).alias("last")).select(
+            "seq", *[F.col(f"last.{c}").alias(c) for c in others])
 
 
 def run_stream(spark: SparkSession, log_folder: str, log_name: str, applier: StreamApplier,

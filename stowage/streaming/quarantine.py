@@ -22,7 +22,9 @@ from stowage.functions.rules import DISK_RULES, FILE_RULES, RAM_RULES, first_bro
 from stowage.operators.checks import pair_rule
 from stowage.schema import LOG_SCHEMAS
 from stowage.session import new_work_dir, path_exists, touch
-from stowage.streaming.apply import MARKER, _committed_batches, read_log_stream
+from stowage.streaming.apply import read_log_stream
+
+MARKER = "_COMMITTED"
 
 INSERT_RULES = {"file_requests": FILE_RULES, "disk_requests": DISK_RULES, "ram_requests": RAM_RULES}
 ID_COLUMNS = {"place_requests": ["file_id", "disk_id"], "link_requests": ["ram_id", "disk_id"]}
@@ -37,6 +39,20 @@ def request_rule(log_name: str) -> Column:
     return first_null_rule(ID_COLUMNS[log_name])
 
 
+def _committed_batches(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 class Screen:
     def __init__(self, spark: SparkSession, log_name: str, out_dir: str):
         self.spark = spark

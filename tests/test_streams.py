@@ -59,6 +59,24 @@ def test_stream_matches_batch(spark, small_dir, scratch, stream, batch, log):
     assert {tuple(r) for r in got} == expected
 
 
+@pytest.mark.parametrize("stream,batch,log,table", [
+    ("stream_place_requests", "apply_place_requests", "place_requests", "disks"),
+    ("stream_link_requests", "apply_link_requests", "link_requests", "ram_attachments"),
+])
+def test_files_in_reverse_order_give_the_same_result(spark, small_dir, scratch, stream, batch, log, table):
+    logs, out = f"{scratch}/logs", f"{scratch}/out"
+    chunks = _split(small_dir, log, logs, 3)[::-1]
+    run = getattr(jobs, stream)
+    _arrive(chunks, log, logs, range(2))
+    run(spark, small_dir, out, logs, 1)
+    _arrive(chunks, log, logs, range(2, 3))
+    got = sorted(map(tuple, run(spark, small_dir, out, logs, 1).collect()))
+    assert got == sorted(map(tuple, getattr(writes, batch)(spark, small_dir, f"{scratch}/whole").collect()))
+    last = max(os.listdir(f"{out}/state"), key=lambda name: int(name.split("=")[1]))
+    state, whole = (spark.read.parquet(f"{f}/{table}") for f in (f"{out}/state/{last}", f"{scratch}/whole"))
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_quarantine_matches_checks(spark, small_dir, scratch):
     logs = f"{scratch}/logs"
     for log in ("file_requests", "disk_requests", "ram_requests", "pair_requests",
