@@ -1,8 +1,8 @@
 """The inventory as catalog tables, with its derived views.
 
-``install_inventory`` saves the five tables into a database and defines the
-derived relations as views over them, so any SQL client of the catalog can
-query them.  ``clear_inventory`` empties the tables but keeps schemas and
+``create_inventory_tables`` creates the five tables, empty, and the derived
+relations as views over them, so any SQL client of the catalog can query them;
+where they exist, it changes nothing.  ``load_inventory_tables`` adds rows.  ``clear_inventory`` empties the tables but keeps schemas and
 views; ``drop_inventory`` drops the views, then the tables, and is safe to
 run again.
 """
@@ -44,23 +44,35 @@ VIEWS = {
     "file_closeness": """
         SELECT file_id, other_file_id, 2 * shared_disks >= total_disks AS is_close FROM {db}.shared_vs_total
         UNION ALL
-        SELECT f1.file_id, f2.file_id AS other_file_id, TRUE AS is_close
-        FROM {db}.stored_files f1 JOIN {db}.stored_files f2 ON f1.file_id <> f2.file_id
-        WHERE f1.file_id NOT IN (SELECT file_id FROM {db}.file_placements)""",
+        SELECT lone.file_id, f.file_id AS other_file_id, TRUE AS is_close
+        FROM (SELECT s.file_id FROM {db}.stored_files s LEFT ANTI JOIN {db}.file_placements p ON p.file_id = s.file_id) lone
+        JOIN {db}.stored_files f ON f.file_id <> lone.file_id""",
 }
 # Views that read other views are dropped first.
 DROP_ORDER = ["file_closeness", "shared_vs_total", "shared_disk_counts", "colocated_files",
               "fit_pairs", "ram_per_disk"]
 
 
-def install_inventory(spark: SparkSession, folder: str, database: str, location: str) -> None:
-    """Create ``database`` at ``location`` with the five tables of ``folder`` and the views."""
+def create_inventory_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create ``database`` at ``location`` with five empty tables and the views; existing ones stay as they are."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for t in TABLES:
-        read_table(spark, f"{folder}/{t}.parquet", t).write.format("parquet").mode("overwrite").saveAsTable(
-            f"{database}.{t}")
+    for t, schema in SNAPSHOT_SCHEMAS.items():
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{t} ({columns}) USING parquet")
     for name, sql in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(db=database)}")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {sql.format(db=database)}")
+
+
+def load_inventory_tables(spark: SparkSession, folder: str, database: str) -> None:
+    """Add the rows of the tables in ``folder`` to those of ``database``."""
+    for t, schema in SNAPSHOT_SCHEMAS.items():
+        read_table(spark, f"{folder}/{t}.parquet", t).select(schema.fieldNames()).write.insertInto(f"{database}.{t}")
+
+
+def install_inventory(spark: SparkSession, folder: str, database: str, location: str) -> None:
+    """Create ``database`` at ``location`` and load the tables of ``folder`` into it."""
+    create_inventory_tables(spark, database, location)
+    load_inventory_tables(spark, folder, database)
 
 
 def clear_inventory_tables(spark: SparkSession, database: str) -> DataFrame:
@@ -91,17 +103,41 @@ def drop_inventory_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(existed, schema)
 
 
-def _fresh_database(spark: SparkSession, folder: str) -> str:
+def _fresh_name(spark: SparkSession) -> tuple[str, str]:
+    """A database name that is not in use, and its folder."""
     name = f"inventory_{uuid.uuid4().hex[:12]}"
-    install_inventory(spark, folder, name, f"{checkpoint_root(spark)}/stowage/catalog/{name}")
-    return name
+    return name, f"{checkpoint_root(spark)}/stowage/catalog/{name}"
+
+
+def create_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Create an inventory in a fresh database, load ``folder`` into it and create it again.
+
+    Returns (table_name, rows_created, rows_kept): rows after the first and the second creation.
+    The database stays.
+    """
+    database, location = _fresh_name(spark)
+    create_inventory_tables(spark, database, location)
+    created = {t: spark.table(f"{database}.{t}").count() for t in TABLES}
+    load_inventory_tables(spark, folder, database)
+    create_inventory_tables(spark, database, location)
+    return spark.createDataFrame([(t, created[t], spark.table(f"{database}.{t}").count()) for t in TABLES],
+                                 "table_name string, rows_created bigint, rows_kept bigint")
 
 
 def clear_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Install the tables of ``folder`` in a fresh database, then clear them."""
-    return clear_inventory_tables(spark, _fresh_database(spark, folder))
+    """Install the tables of ``folder`` in a fresh database, clear them, and remove that database."""
+    database, location = _fresh_name(spark)
+    install_inventory(spark, folder, database, location)
+    cleared = clear_inventory_tables(spark, database)
+    drop_inventory_tables(spark, database)
+    spark.sql(f"DROP DATABASE {database}")
+    return cleared
 
 
 def drop_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Install the tables of ``folder`` in a fresh database, then drop it all."""
-    return drop_inventory_tables(spark, _fresh_database(spark, folder))
+    database, location = _fresh_name(spark)
+    install_inventory(spark, folder, database, location)
+    dropped = drop_inventory_tables(spark, database)
+    spark.sql(f"DROP DATABASE {database}")
+    return dropped

@@ -57,3 +57,17 @@ def test_each_rule_quarantines_its_rows(spark, scratch):
                    "file_placements": (4, 0, 1, 3), "ram_attachments": (1, 0, 0, 1)}
     broken = spark.read.parquet(f"{scratch}/out/quarantine").where("rule = 'null' and table_name = 'stored_files'").first()
     assert broken["row"] == '{"file_id":6,"file_type":null,"size":1}'
+
+
+def test_creating_again_keeps_rows_and_views_answer(spark, small_dir):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    rows = {r.table_name: (r.rows_created, r.rows_kept) for r in catalog.create_inventory(spark, small_dir).collect()}
+    assert rows == {t: (0, spark.read.parquet(f"{small_dir}/{t}.parquet").count()) for t in catalog.TABLES}
+    database, = {d.name for d in spark.catalog.listDatabases()} - before
+    con = duckdb_over(small_dir)
+    for view in catalog.VIEWS:
+        ok, msg = frames_equal(spark.table(f"{database}.{view}"), sql_result(con, reference_sql(view)))
+        assert ok, (view, msg)
+    catalog.clear_inventory(spark, small_dir)
+    catalog.drop_inventory(spark, small_dir)
+    assert {d.name for d in spark.catalog.listDatabases()} - before == {database}
