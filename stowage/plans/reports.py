@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.rules import DISK_RULES, FILE_RULES, RAM_RULES
-from stowage.operators import analytics, capacity, checks, lookups, overlap
+from stowage.operators import analytics, capacity, checks, inquiries, lookups, overlap
 from stowage.sources.parquet import load_inventory, load_log
 
 
@@ -146,8 +146,26 @@ def close_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     return overlap.close_file_counts(inv.files, inv.placements)
 
 
+def close_files_hot_disk(spark: SparkSession, folder: str) -> DataFrame:
+    """Close files of every file, marking the files on the fullest disk."""
+    inv = load_inventory(spark, folder)
+    return overlap.close_files_hot_disk(inv.files, inv.placements)
+
+
 # Lookups
 
+def disk_inquiry(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything known about each disk that the disk log asks to delete."""
+    asked = load_log(spark, folder, "disk_requests").where("action = 'delete'")
+    return inquiries.disk_inquiry(asked, load_inventory(spark, folder))
+
+
+def file_inquiry(spark: SparkSession, folder: str) -> DataFrame:
+    """The record and the close files of each file that the file log asks to delete."""
+    asked = load_log(spark, folder, "file_requests").where("action = 'delete'")
+    return inquiries.file_inquiry(asked, load_inventory(spark, folder))
+
+
 def lookup_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stored record of each file the placement log names."""
     return lookups.lookup_files(load_log(spark, folder, "place_requests"), load_inventory(spark, folder).files)
