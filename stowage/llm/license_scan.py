@@ -1,13 +1,15 @@
 """License scans: known sentences, then rules over the order in which they stand.
 
-Every sentence of a text is normalised and looked up among sentences that licences
-and licence notices consist of.  A text becomes the short sequence of its known
-sentences, and a rule fits where its own sequence stands in it without a gap.
+A text is searched for sentences that licences and licence notices consist of, each
+from a sentence or line start to a sentence or line end, however it is wrapped.  The
+text becomes the short sequence of its known sentences, and a rule fits where its own
+sequence stands in it without a gap.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,50 +70,56 @@ RULES = [
     ("Proprietary", ["all_rights"]),
 ]
 
-_MARKS = r"[^\p{L}\p{N}]+"
-_SENTENCE_END = r"(?<=[.;:!?])\s+(?!\d)|(?<=\blicense\")\)"
+_LINE_START = r"\n[^\p{L}\p{N}]+"  # with blank lines and comment marks before it
+_SENTENCE_END = r"[.;:!?](?=\s)|(?<=\blicense\")\)|(?<=[\s(](?:\w|\d\d))\)"
+_MARKS = r"[^\p{L}\p{N}\n|]+"
 
 
-def _normal(sentence: str) -> str:
+def _words(sentence: str) -> str:
     return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
 
 
-def _known(sentences: Column, ids: dict[str, str]) -> Column:
-    """Names of the known ones among sentences, in order, each closed by a bar."""
-    names: dict[str, list[str]] = {}
-    for text, name in ids.items():
-        names.setdefault(name, []).append(text)
-    plain = F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, _MARKS, " ")))
+def _form(sentence: str) -> str:
+    """Expression for a sentence in prepared text; only its own inner marks may stand in it."""
+    parts = re.split(r"[.;:!?]\s", sentence)
+    return r"[ \n|]++".join(_words(part).replace(" ", r"[ \n]++") for part in parts)
 
-    def name_of(s: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for name, texts in names.items():
-            out = F.when(s.isin(texts), F.lit(name)).otherwise(out)
-        return F.when(s.isin(list(ids)), out)
 
-    return F.array_compact(F.transform(plain, name_of))
+def _any_of(names: list[str]) -> str:
+    """Expression for the sentences of these names, longer ones first."""
+    texts = sorted(chain.from_iterable(SENTENCES[n] for n in names), key=len, reverse=True)
+    return "(?:" + "|".join(map(_form, texts)) + ")"
+
+
+def _prepared(text: Column) -> Column:
+    """Lower-case words, with a bar at each sentence end and a line feed at each line end."""
+    lines = F.concat(F.lit("\n"), F.translate(F.lower(text), "|", " "), F.lit("\n"))
+    for form, mark in ((_LINE_START, "\n"), (_SENTENCE_END, "|"), (_MARKS, " ")):
+        lines = F.regexp_replace(lines, form, mark)
+    return lines
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The table with ``known_sentences`` and ``licenses`` of each whole text.
 
-    Sentences end at a mark or at a line end; text wrapped over lines is read both ways.
     Licences come in the order of ``RULES``, each once.  A text without known sentences,
-    such as an empty or null one, has two empty arrays.
+    such as an empty or null one, has two empty arrays.  "All rights reserved" right before
+    a licence belongs to that licence's copyright line and doesn't make the text proprietary.
     """
-    ids = {_normal(s): name for name, texts in SENTENCES.items() for s in texts}
-    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    by_line = F.flatten(F.transform(F.split(text, r"\n"), lambda line: F.split(line, _SENTENCE_END)))
-    wrapped = F.split(F.regexp_replace(text, r"\s*\n[\s*#/]*", " "), _SENTENCE_END)
+    text = F.coalesce(F.col(text_col), F.lit(""))
     # Most texts name no licence at all; one search settles them.
-    may = text.rlike("licen[sc]e|redistribut|permission|rights|warranty|copyright|cc by")
-    none = F.array().cast("array<string>")
-    found = docs.withColumns({"__line": F.when(may, _known(by_line, ids)).otherwise(none),
-                              "__wrapped": F.when(may, _known(wrapped, ids)).otherwise(none)})
-    longer = F.when(F.size("__wrapped") > F.size("__line"), F.col("__wrapped")).otherwise(F.col("__line"))
-    with_names = found.withColumn("known_sentences", longer).drop("__line", "__wrapped")
+    may = F.lower(text).rlike("licen[sc]e|redistribut|permission|rights|warranty|copyright|cc by")
+    found = docs.withColumn("__prepared", F.when(may, _prepared(text)).otherwise(F.lit("")))
+    names = F.create_map(*[F.lit(x) for name, texts in SENTENCES.items() for t in texts for x in (_words(t), name)])
+    sentences = F.regexp_extract_all("__prepared", F.lit(rf"[\n|] ?({_any_of(list(SENTENCES))})(?= ?[\n|])"), F.lit(1))
+    openings = _any_of([first for _, (first, *_) in RULES if first != "all_rights"])
+    reserved = F.col("__prepared").rlike(rf"[\n|] ?{_any_of(['all_rights'])}(?= ?[\n|])(?![ \n|]++{openings} ?[\n|])")
+    with_names = found.withColumns({
+        "known_sentences": F.transform(sentences, lambda s: names[F.regexp_replace(s, r"[ \n|]+", " ")]),
+        "__reserved": reserved}).drop("__prepared")
     sequence = F.concat(F.lit("|"), F.array_join("known_sentences", "|"), F.lit("|"))
     fits = [F.when(sequence.contains("|" + "|".join(names) + "|"), F.lit(licence)) for licence, names in RULES]
     licences = F.array_distinct(F.array_compact(F.array(*fits)))
+    licences = F.when(F.col("__reserved"), licences).otherwise(F.array_remove(licences, "Proprietary"))
     # The three-clause licence contains the two-clause one.
-    return with_names.withColumn("licenses", F.when(F.array_contains(licences, "BSD-3-Clause"), F.array_remove(licences, "BSD-2-Clause")).otherwise(licences))
+    return with_names.withColumn("licenses", F.when(F.array_contains(licences, "BSD-3-Clause"), F.array_remove(licences, "BSD-2-Clause")).otherwise(licences)).drop("__reserved")

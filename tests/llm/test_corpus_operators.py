@@ -142,6 +142,85 @@ def test_licenses(spark, docs, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
+# Usual notices of each licence as they stand in files, with made-up holders.
+NOTICES = {
+    "Apache-2.0": """Copyright 2020 A. Holder
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language.""",
+    "MIT": """Copyright (c) 2020 A. Holder
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY.""",
+    "GPL-3.0": "This work is licensed under the GNU General\nPublic License, version 3.",
+    "BSD-2-Clause": """Copyright (c) 2020, A. Holder
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.""",
+    "ISC": """Copyright (c) 2020 A. Holder
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one.""",
+    "CC-BY-NC-4.0": "This work is licensed under\nCC BY-NC 4.0.",
+    "CC-BY-SA-4.0": "This work is licensed under\nCC BY-SA 4.0.",
+    "CC-BY-4.0": "This work is licensed under\nCC BY 4.0.",
+    "Proprietary": "Copyright 2020 A. Holder. All rights\nreserved.",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+@pytest.mark.parametrize("wrap", ["{}", "/*\n * {}\n */", ";; {}", "({})"])
+def test_every_licence_in_its_usual_wrapped_text(spark, wrap):
+    assert set(NOTICES) == {licence for licence, _ in license_scan.RULES}
+    lead = {"/": "\n * ", ";": "\n;; "}.get(wrap[0], "\n")
+    texts = {k: wrap.format(t.replace("\n", lead)) if wrap[0] != "(" else re.sub(r"(\d)\. (?=[RN])", r"(\1) ", t) for k, t in NOTICES.items()}
+    found = license_scan.find_licenses(spark.createDataFrame(list(texts.items()), "name string, text string")).collect()
+    assert {r["name"]: r["licenses"] for r in found} == {k: [k] for k in texts}
+
+
 def test_classifier_finds_the_marked_class(spark, empty):
     rng = random.Random(3)
     words = ["".join(rng.choices("abdeilnorst", k=5)) for _ in range(200)]
