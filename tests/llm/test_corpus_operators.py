@@ -221,6 +221,15 @@ def test_every_licence_in_its_usual_wrapped_text(spark, wrap):
     assert {r["name"]: r["licenses"] for r in found} == {k: [k] for k in texts}
 
 
+def test_all_notices_of_one_text(spark):
+    # Made-up texts: one notice ends with its line, the next is wrapped.
+    mixed = "Released under the MIT License\nOther words. This work is licensed under\nCC BY 4.0."
+    everything = "\n\nOther words\n\n".join(NOTICES.values())
+    found = license_scan.find_licenses(spark.createDataFrame([(mixed,), (everything,)], "text string")).collect()
+    assert found[0]["licenses"] == ["MIT", "CC-BY-4.0"]
+    assert set(found[1]["licenses"]) == set(NOTICES) - {"BSD-2-Clause"}
+
+
 def test_classifier_finds_the_marked_class(spark, empty):
     rng = random.Random(3)
     words = ["".join(rng.choices("abdeilnorst", k=5)) for _ in range(200)]
