@@ -53,6 +53,14 @@ def _signed_header(m: re.Match) -> bool:
         return False
 
 
+# Up to the END line whatever stands between, such as headers, escaped line ends or quotes.
+# Of a key cut off before that, header lines and what can be its body.
+_PRIVATE_KEY = re.compile(r"""(?x)
+    -----BEGIN\ [A-Z0-9 ]*PRIVATE\ KEY(?:\ BLOCK)?-----
+    (?: [^-]*+ (?:-(?!----)[^-]*+)*+ -{5,}END\ [A-Z0-9 ]*PRIVATE\ KEY(?:\ BLOCK)?-----
+      | (?: (?:\s|\\+[nr])++ [A-Za-z][A-Za-z0-9-]*+:\ [^\n\\]*+ )*+
+        (?: [A-Za-z0-9+/=\s]++ | \\+(?:[nrt/]|u[0-9A-Fa-f]{4}) )*+ )""")
+
 KINDS = (
     Kind("assign", ("password", "passwd", "secret", "token", "apikey", "api_key"),
          re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
@@ -62,7 +70,7 @@ KINDS = (
     Kind("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(r"gh[pousr]_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])"), _crc_suffix),
     Kind("npm", ("npm_",), re.compile(r"npm_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])"), _crc_suffix),
     Kind("jwt", ("eyj",), re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), _signed_header),
-    Kind("private_key", ("-----begin",), re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?")),
+    Kind("private_key", ("-----begin",), _PRIVATE_KEY),
 )
 
 

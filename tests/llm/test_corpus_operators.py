@@ -301,3 +301,18 @@ def test_secrets(docs, empty):
     assert secret_scan.redacted(text, spans).count("[SECRET]") == 4
     assert secret_scan.redact_secrets(docs).columns == docs.columns
     assert secret_scan.find_secrets(empty).count() == 0
+
+
+@pytest.mark.parametrize("label", ["PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+def test_private_keys_are_covered_whole(label):
+    # All keys here are made up for the test.
+    body = "\n".join(["MIIEow+/" * 8] * 3 + ["Qx=="])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    for inner in (body, headers + body):
+        cut = f"-----BEGIN {label}-----\n{inner}"
+        key = f"{cut}\n-----END {label}-----"
+        forms = [key, key.replace("\n", "\\n"), key.replace("\n", "\\\\n").replace("/", "\\/"), key.replace("\n", "\r\n"),
+                 key.replace("\n", '\\n" +\n    "'), key.replace("\n", "\n> "), key.replace("\n", "\n-"), cut, cut.replace("\n", "\\n")]
+        for form in forms:
+            text = f'{{"a": "{form}", "b": "{key}"}}'
+            assert secret_scan.redacted(text, secret_scan.secret_spans(text)) == '{"a": "[SECRET]", "b": "[SECRET]"}', form
