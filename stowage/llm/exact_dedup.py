@@ -1,12 +1,10 @@
-"""Exact deduplication by a tree merge of sorted digest runs.
+"""Exact deduplication by two aggregates over text digests.
 
 Texts are equal when they are identical without white space.  Every row becomes
-a short digest entry in one of ``FAN * FAN`` runs, so no text is shuffled.  Runs
-then meet in exchange rounds: each round replaces one digit of an entry's run
-number by a digit of its digest and merges the up to ``FAN`` sorted runs that
-meet there, keeping for each digest the identifier that stays so far.  After the
-last round all entries of a digest are in one place, and no merge ever saw more
-than ``FAN`` entries of it besides what each task had already combined.
+a short digest entry, so no text is shuffled.  Entries are dealt over ``FAN`` runs
+by a hash of their row, and the first aggregate finds the row that stays for each
+digest in each run.  The second one joins the runs of a digest.  It sees at most
+``FAN`` entries of each, however many copies a text has.
 """
 
 from __future__ import annotations
