@@ -5,6 +5,7 @@ shrunk towards that of its registered domain, which is shrunk towards that of
 its suffix, and that towards the rate of all pages.  Each level is a beta prior
 for the level below, with a strength estimated from how much rates differ there.
 A page is blocked when even the lower bound of its host's rate is too high.
+A host without labelled pages has the rate that its domain or suffix predicts.
 """
 
 from __future__ import annotations
@@ -63,8 +64,8 @@ def rule_verdict(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return out
 
 
-def _shrunk(counts: DataFrame, parent: str, above: DataFrame | None, overall: float) -> DataFrame:
-    """Posterior ``a, b`` of each group: its counts added to a beta prior centred on its parent's mean."""
+def _shrunk(counts: DataFrame, parent: str, above: DataFrame | None, overall: float) -> tuple[DataFrame, float]:
+    """Posterior ``a, b`` of each group, its counts added to a beta prior centred on its parent's mean, and the prior's strength."""
     if above is None:
         with_prior = counts.withColumn("prior", F.lit(overall))
     else:
@@ -77,14 +78,15 @@ def _shrunk(counts: DataFrame, parent: str, above: DataFrame | None, overall: fl
     strength = 1 / share - 1
     a = F.col("bad") + F.col("prior") * strength
     b = F.col("n") - F.col("bad") + (1 - F.col("prior")) * strength
-    return with_prior.withColumns({"a": a, "b": b}).withColumn("mean", F.col("a") / (F.col("a") + F.col("b")))
+    return with_prior.withColumns({"a": a, "b": b}).withColumn("mean", F.col("a") / (F.col("a") + F.col("b"))), strength
 
 
 def host_reputations(outcomes: DataFrame) -> DataFrame:
-    """Reputation of each host from labelled pages ``host, bad`` (0 or 1).
+    """Reputations from labelled pages ``host, bad`` (0 or 1).
 
-    Returns ``host, n, bad, mean, bound``: shrunk rate of bad pages and its lower
-    bound.  Pages without a label or a host are left out.  No labels give no reputations.
+    Returns ``level, name, n, bad, mean, bound``: shrunk rate of bad pages and its lower
+    bound.  Level ``host`` has each host; ``domain`` and ``suffix`` have what each predicts
+    for a host that isn't listed, with the bound of a host without pages.  Pages without a label or a host are left out.  No labels give no reputations.
     """
     # Written once: every level starts from these few counts, not from the pages.
     stage = Stager(outcomes.sparkSession, new_work_dir(outcomes.sparkSession, "url-filters"))
@@ -96,24 +98,36 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     total = suffixes.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     # Half a page of each kind keeps the overall rate off 0 and 1.
     overall = ((total["bad"] or 0.0) + 0.5) / ((total["n"] or 0) + 1)
-    by_suffix = _shrunk(suffixes, "all", None, overall)
-    by_domain = _shrunk(domains, "suffix", by_suffix, overall)
-    by_host = _shrunk(hosts, "domain", by_domain, overall)
-    total_ab = F.col("a") + F.col("b")
-    sd = F.sqrt(F.col("a") * F.col("b") / (total_ab * total_ab * (total_ab + 1)))
-    return by_host.select("host", "n", "bad", "mean", F.greatest(F.col("mean") - BOUND_SDS * sd, F.lit(0.0)).alias("bound"))
+    by_suffix, _ = _shrunk(suffixes, "all", None, overall)
+    by_domain, _ = _shrunk(domains, "suffix", by_suffix, overall)
+    by_host, strength = _shrunk(hosts, "domain", by_domain, overall)
+
+    def rated(groups: DataFrame, level: str, pages: Column) -> DataFrame:
+        sd = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (pages + 1))
+        bound = F.greatest(F.col("mean") - BOUND_SDS * sd, F.lit(0.0)).alias("bound")
+        return groups.select(F.lit(level).alias("level"), F.col(level).alias("name"), "n", "bad", "mean", bound)
+
+    return (rated(by_host, "host", F.col("a") + F.col("b"))
+            .unionByName(rated(by_domain, "domain", F.lit(strength))).unionByName(rated(by_suffix, "suffix", F.lit(strength))))
 
 
 def filter_urls(pages: DataFrame, reputations: DataFrame, rules: list[UrlRule], url_col: str = "url") -> DataFrame:
     """The table with ``host, path, rule, verdict, bad_rate`` for each row's url.
 
     A rule decides first.  Without one, a page is blocked when the lower bound of its
-    host's rate of bad pages is above ``MAX_BAD_RATE``; an unknown host is allowed.
+    host's rate of bad pages is above ``MAX_BAD_RATE``.  A host that isn't listed has the
+    reputation of its domain, or else its suffix; with neither listed, it is allowed.
     """
     url = F.col(url_col)
     parsed = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     ruled = parsed.withColumn("__ruled", rule_verdict(F.col("host"), F.col("path"), rules))
-    known = reputations.select(F.col("host").alias("__host"), F.col("mean").alias("bad_rate"), F.col("bound").alias("__bound"))
+    hosts = parsed.where("host <> ''").select(F.col("host").alias("__host")).distinct()
+    for level, key in (("host", F.col("__host")), ("domain", domain_of(F.col("__host"))), ("suffix", suffix_of(F.col("__host")))):
+        listed = reputations.where(F.col("level") == level).select(F.col("name").alias(f"__{level}_name"), F.struct("mean", "bound").alias(f"__{level}_rate"))
+        # Suffixes are few, and most hosts share one of them.
+        hosts = hosts.join(F.broadcast(listed) if level == "suffix" else listed, key == F.col(f"__{level}_name"), "left")
+    rate = F.coalesce("__host_rate", "__domain_rate", "__suffix_rate")
+    known = hosts.select("__host", rate["mean"].alias("bad_rate"), rate["bound"].alias("__bound"))
     judged = ruled.join(known, F.col("host") == F.col("__host"), "left")
     return (judged.withColumn("rule", F.col("__ruled.rule"))
             .withColumn("verdict", F.coalesce("__ruled.verdict", F.when(F.col("__bound") > MAX_BAD_RATE, "block").otherwise("allow")))

@@ -287,6 +287,14 @@ def test_url_rules_and_reputations(spark):
     assert url_filters.host_reputations(spark.createDataFrame([], "host string, bad int")).count() == 0
 
 
+def test_new_hosts_have_the_reputation_of_their_domain_or_suffix(spark):
+    labelled = [(f"{h}.{d}", bad) for d, bad in (("bad.org", 1), ("good.org", 0), ("worse.xyz", 1), ("worst.xyz", 1)) for h in "abcdef"] * 20
+    known = url_filters.host_reputations(spark.createDataFrame(labelled, "host string, bad int"))
+    hosts = {"a.bad.org": "block", "new.bad.org": "block", "new.good.org": "allow", "new.org": "allow", "new.xyz": "block", "new.net": "allow"}
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string")
+    assert {r["host"]: r["verdict"] for r in url_filters.filter_urls(pages, known, []).collect()} == hosts
+
+
 def test_secrets(docs, empty):
     # All secrets here are made up for the test.
     body = "A" * 30
