@@ -84,6 +84,11 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     stage = Stager(docs.sparkSession, new_work_dir(docs.sparkSession, "exact-dedup-rows"))
     found = stage(find_exact_copies(docs, id_col, text_col).where("group_size > 1").select("id", "row_hash", "kept"), "found")
+    return rows_that_stay(docs, found, id_col, text_col)
+
+
+def rows_that_stay(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The table without the rows that ``found`` (``id, row_hash, kept``) drops; of equal rows that it keeps, one."""
     dropped = found.where(~F.col("kept")).select(F.col("id").alias("__id"), F.col("row_hash").alias("__hash"))
     own = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     same = F.col(id_col).eqNullSafe(F.col("__id")) & (own == F.col("__hash"))

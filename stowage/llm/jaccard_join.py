@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.llm.components import connected_components
+from stowage.llm.exact_dedup import rows_that_stay
 from stowage.llm.words import shingle_sets
 from stowage.session import Stager, new_work_dir
 
@@ -46,7 +47,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = [(_digest(s), len(s), int(np.searchsorted(s, COUNTED))) for s in shingle_sets(batch.column(1), WIDTH)]
         if out:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, pa.int64()) for c in zip(*out)]], ["id", "class", "n", "counted"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *[pa.array(c, pa.int64()) for c in zip(*out)]],
+                                             ["id", "row_hash", "class", "n", "counted"])
 
 
 def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,17 +216,12 @@ def _sets_in(bitmap: np.ndarray):
     return run
 
 
-def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_shingles, component_id`` for every row; ids are whole numbers.
-
-    Two texts are linked when their sets of five-word shingles overlap by 0.75 or more of
-    their union.  ``component_id`` is the smallest id that links reach.  A text of one to four
-    words has one shingle.  Texts without words, nulls among them, are linked with nothing.
-    Rows without an id take part, but are never a component's id unless it has no other.
-    """
+def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, row_hash, n`` (shingles) and ``root`` of every row; linked texts have one root."""
     stage = Stager(docs.sparkSession, new_work_dir(docs.sparkSession, "jaccard-join"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = stage(rows.mapInArrow(_describe, "id long, class long, n long, counted long"), "classes")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("row_hash"))
+    described = stage(rows.mapInArrow(_describe, "id long, row_hash long, class long, n long, counted long"), "classes")
     classes = described.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.first("counted").alias("counted"))
 
     postings = rows.select("text").mapInArrow(_post, "hash long, class long, late int")
@@ -249,14 +246,31 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     links = paired.groupBy("group", "low", "high").applyInArrow(_link_group, "a long, b long")
     linked = connected_components(links, stage, "links")
 
-    known = described.join(linked, F.col("class") == F.col("node"), "left").select("id", "n", F.coalesce("root", "class").alias("root"))
+    return described.join(linked, F.col("class") == F.col("node"), "left").select("id", "row_hash", "n", F.coalesce("root", "class").alias("root"))
+
+
+def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, n_shingles, component_id`` for every row; ids are whole numbers.
+
+    Two texts are linked when their sets of five-word shingles overlap by 0.75 or more of
+    their union.  ``component_id`` is the smallest id that links reach.  A text of one to four
+    words has one shingle.  Texts without words, nulls among them, are linked with nothing.
+    Rows without an id take part, but are never a component's id unless it has no other.
+    """
+    known = _components(docs, id_col, text_col)
     smallest = known.where("n > 0").groupBy("root").agg(F.min("id").alias("smallest"), F.count("*").alias("size")).where("size > 1")
     return (known.join(smallest.withColumnRenamed("root", "of"), (F.col("root") == F.col("of")) & (F.col("n") > 0), "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of similar texts, the one with the smallest id, with all its columns."""
+    """One document of each group of similar texts, the one with the smallest id, with all its columns.
+
+    Rows are told apart by identifier and text.  Those without an identifier yield to rows that have one.
+    """
     stage = Stager(docs.sparkSession, new_work_dir(docs.sparkSession, "near-copies"))
-    dropped = stage(similar_texts(docs, id_col, text_col).where("id <> component_id").select(F.col("id").alias("__dropped")), "dropped")
-    return docs.join(dropped, F.col(id_col) == F.col("__dropped"), "left_anti")
+    known = stage(_components(docs, id_col, text_col).where("n > 0"), "known")
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_hash")
+    groups = (known.groupBy(F.col("root").alias("of")).agg(F.min(rank).alias("keep"), F.count("*").alias("size")).where("size > 1"))
+    found = known.join(groups, F.col("root") == F.col("of")).select("id", "row_hash", rank.eqNullSafe(F.col("keep")).alias("kept"))
+    return rows_that_stay(docs, stage(found, "found"), id_col, text_col)

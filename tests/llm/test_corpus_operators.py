@@ -274,6 +274,15 @@ def test_similar_texts_equal_all_pairs(monkeypatch, docs, empty, texts, block):
         assert jaccard_join.similar_texts(empty).count() == 0
 
 
+def test_near_copies_are_told_apart_by_id_and_text(spark):
+    words = [f"w{k}" for k in range(60)]
+    first, near, other = " ".join(words), " ".join([*words, "x"]), " ".join(reversed(words))
+    rows = [(1, first), (2, near), (2, other), (None, near), (None, first), (3, "a b"), (3, "a  b"), (None, "c d"), (None, "c  d")]
+    left = jaccard_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], " ".join(r["text"].split())) for r in left} == {(1, first), (2, other), (3, "a b"), (None, "c d")}
+    assert len(left) == 4
+
+
 def test_url_rules_and_reputations(spark):
     rules = [url_filters.UrlRule("block", "net", "/"), url_filters.UrlRule("allow", "a.net", "/en/")]
     urls = ["http://X.A.net/en/1?q", "http://a.net/de", "http://good.org/x#y", "http://bad.org/", "nothing", None, "http://anet", "http://bad.org"]
