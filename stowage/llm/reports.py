@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from stowage.llm import (
     exact_dedup,
+    importance,
     jaccard_join,
     license_scan,
+    minhash_dedup,
     packing,
     pu_learning,
     quality_rules,
     secret_scan,
     sentencepiece_bpe,
     url_filters,
+    whitening,
 )
 from stowage.llm.url_filters import UrlRule
 
@@ -127,3 +130,29 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(F.col("id").alias("doc_id"), *[count(k) for k in BASE_SECRETS],
                         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every usable vector, its whitened place along each of up to eight leading components.
+
+    ``deviation`` is null where the exact sum doesn't fit 64 bits; ``whitening.whiten`` has it in full.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return (whitening.whiten(vectors)
+            .select("*", F.posexplode("whitened").alias("at", "place"))
+            .select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+                    F.col("place").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the smallest id among documents that chains of near duplicates reach, and whether it is that one."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return minhash_dedup.near_duplicates(docs).select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how much it resembles the benchmark's texts, and its rank if it is drawn."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.resample(docs, target).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
