@@ -44,19 +44,24 @@ RULES = (
 )
 
 
-def _sorted_windows(words: Column, n: Column) -> Column:
+def position_bits(n: Column) -> Column:
+    """How many bits of a sorted window hold its position among ``n``."""
+    return F.length(F.bin(n))
+
+
+def _sorted_windows(words: Column, bits: Column, n: Column) -> Column:
     """The text's three-word windows, each as one long: its hash above its position.
 
-    Sorted, equal windows are neighbours, so repeats are found in n log n steps.
+    Sorted, equal windows are neighbours, so all repeats are found in n log n steps.  In a very
+    long text some different windows look equal, as fewer bits of the hash remain.
     """
-    bits = F.length(F.bin(n))
     windows = F.slice(F.transform(words, lambda w, i: F.call_function(
         "shiftleft", F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), bits) + i), 1, F.greatest(n - 2, F.lit(0)))
     return F.sort_array(windows)
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The table with a struct ``measures`` of counts of each whole text.
+    """The table with a struct ``measures`` of counts of each whole text, in place of any column of that name.
 
     A null or blank text has no words and no lines.
     """
@@ -70,18 +75,23 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("__lines"))
     words, lines = F.col("__words"), F.col("__lines")
     n = F.size(words)
-    sorted_windows = split.select("*", _sorted_windows(words, n).alias("__windows"), F.length(F.bin(n)).alias("__bits"))
+    sorted_windows = split.select("*", _sorted_windows(words, position_bits(n), n).alias("__windows"), position_bits(n).alias("__bits"))
     windows, bits = F.col("__windows"), F.col("__bits")
     high = lambda x: F.call_function("shiftright", x, bits)
     again = F.filter(windows, lambda x, i: (high(x) == high(F.get(windows, i + 1)))
                      | ((i > 0) & (high(x) == high(F.get(windows, F.greatest(i - 1, F.lit(0)))))))
     start = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    placed = sorted_windows.select("*", F.sort_array(F.transform(again, lambda x: x.bitwiseAND(start))).alias("__at"))
+    window = lambda p: F.concat_ws(" ", *[F.get(words, (p + k).cast("int")) for k in range(3)])
+    maybe = F.transform(again, lambda x: F.struct(window(x.bitwiseAND(start)).alias("window"), x.bitwiseAND(start).alias("at")))
+    compared = sorted_windows.select("*", F.sort_array(maybe).alias("__maybe"))
+    maybe = F.col("__maybe")
+    same = lambda x, i: (x["window"] == F.get(maybe, i + 1)["window"]) | ((i > 0) & (x["window"] == F.get(maybe, F.greatest(i - 1, F.lit(0)))["window"]))
+    placed = compared.select("*", F.sort_array(F.transform(F.filter(maybe, same), lambda x: x["at"])).alias("__at"))
     at = F.col("__at")
     covered = F.aggregate(F.transform(at, lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, i + 1) - p, F.lit(3).cast("long")))),
                           F.lit(0).cast("long"), lambda a, x: a + x)
     count = lambda c: c.cast("long")
-    return placed.select(*[F.col(f"`{c}`") for c in docs.columns], F.struct(
+    return placed.select(*[F.col(f"`{c}`") for c in docs.columns if c != "measures"], F.struct(
         count(n).alias("n_words"),
         count(F.char_length(squeezed(F.col(text_col)))).alias("word_chars"),
         count(F.regexp_count(text, F.lit(r"[#*$%&|<>]"))).alias("n_symbols"),
@@ -115,7 +125,8 @@ def apply_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     """The table with ``measures``, ``base_failed``, ``broken`` and ``kept``.
 
     A text fails the base test with fewer than 50 words, or with more than half of
-    them in repeated three-word windows; empty and null texts therefore fail.
+    them in repeated three-word windows; empty and null texts therefore fail.  Columns of
+    these four names in the table are replaced.
     """
     m = F.col("measures")
     failed = (m["n_words"] < 50) | (m["n_repeat_words"] * 100 > m["n_words"] * 50)
