@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowage.llm.kept import kept_for_stage
 from stowage.llm.merging import RememberedWords, merge_word
 
 SPACE = "▁"
@@ -171,7 +172,7 @@ class PieceCodec:
 _INVALID = {0xDC00 + b: "�" for b in range(128, 256)}
 
 
-@lru_cache(2)
+@kept_for_stage
 def codec(model_file: str) -> PieceCodec:
     """The codec of a model file, loaded once in each worker."""
     return PieceCodec(model_file)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from stowage.llm.kept import kept_for_stage
 from stowage.llm.merging import RememberedWords, merge_word
 
 REMEMBERED_WORDS = 750_000
@@ -61,7 +61,7 @@ class WordTokenizer:
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), self._type)
 
 
-@lru_cache(2)
+@kept_for_stage
 def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
     """The tokenizer of a file, loaded once in each worker."""
     return WordTokenizer(tokenizer_file)

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+from stowage.llm.kept import leave_earlier_stages
+
+BLOCK_BYTES = 1 << 19
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -46,6 +48,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
     Yields the first row, the bytes and each text's start among them (with the end last).
     A null text is an empty one.
     """
+    leave_earlier_stages()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
@@ -59,23 +62,47 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
         row = stop
 
 
+def _spans(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The bytes in spans of about ``BLOCK_BYTES`` that cut no word, unless a single word is longer."""
+    start = 0
+    while start < len(data):
+        stop = start + BLOCK_BYTES
+        while stop < len(data):
+            spaces = np.flatnonzero(_IS_SPACE[data[start:stop]])
+            ends = bounds[(bounds > start) & (bounds <= stop)]
+            if len(spaces) or len(ends):
+                stop = max(start + int(spaces[-1]) + 1 if len(spaces) else 0, int(ends[-1]) if len(ends) else 0)
+                break
+            stop += stop - start
+        yield start, min(stop, len(data))
+        start = stop
+
+
 def hashed_words(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the number of words of each text."""
-    if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(bounds) - 1, dtype=np.int64)
-    word = np.concatenate(([False], ~_IS_SPACE[data], [False]))
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[bounds] = True
-    starts = np.flatnonzero(word[1:] & (~word[:-1] | cut))
-    ends = np.flatnonzero(word[:-1] & (~word[1:] | cut))
-    _grow(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    values = (_LOWER[data] if lower else data).astype(np.uint64)
-    values += np.uint64(1)
-    values *= _powers[:len(data)]
-    np.cumsum(values, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _inverse[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.diff(np.searchsorted(starts, bounds))
+    """Hash of every word in order, and the number of words of each text.
+
+    Beyond the hashes, memory is bounded by the longest word, not by the longest text.
+    """
+    global _powers, _inverse
+    hashes, counts = [np.zeros(0, dtype=np.uint64)], np.zeros(len(bounds) - 1, dtype=np.int64)
+    for begin, stop in _spans(data, bounds):
+        some, own = data[begin:stop], np.clip(bounds, begin, stop) - begin
+        word = np.concatenate(([False], ~_IS_SPACE[some], [False]))
+        cut = np.zeros(len(some) + 1, dtype=bool)
+        cut[own] = True
+        starts = np.flatnonzero(word[1:] & (~word[:-1] | cut))
+        ends = np.flatnonzero(word[:-1] & (~word[1:] | cut))
+        _grow(len(some) + 1)
+        sums = np.zeros(len(some) + 1, dtype=np.uint64)
+        values = (_LOWER[some] if lower else some).astype(np.uint64)
+        values += np.uint64(1)
+        values *= _powers[:len(some)]
+        np.cumsum(values, out=sums[1:])
+        hashes.append(mix((sums[ends] - sums[starts]) * _inverse[starts] + (ends - starts).astype(np.uint64)))
+        counts += np.diff(np.searchsorted(starts, own))
+    if len(_powers) > 2 * BLOCK_BYTES:  # kept by the worker, so what a very long word needed is let go
+        _powers, _inverse = _powers[:BLOCK_BYTES].copy(), _inverse[:BLOCK_BYTES].copy()
+    return np.concatenate(hashes), counts
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:

@@ -8,7 +8,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stowage.llm import (exact_dedup, jaccard_join, license_scan, packing, pu_learning, quality_rules, secret_scan,
                          sentencepiece_bpe, url_filters, word_bpe)
@@ -76,10 +78,21 @@ def test_text_measures(docs, empty, texts):
         lines = [x for x in t.split("\n") if WORD.search(x)]
         assert (m["n_words"], m["word_chars"], m["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
         assert m["n_dup_lines"] == len(lines) - len(set(lines))
+        assert m["n_symbols"] == len(re.findall(r"[#*$%&|<>]", t))
         assert r["base_failed"] == (len(words) < 50 or 2 * len(repeated) > len(words))
     assert quality_rules.apply_rules(empty).count() == 0
 
 
+def test_repeats_are_exact_when_few_bits_of_the_hash_remain(spark, monkeypatch, texts):
+    monkeypatch.setattr(quality_rules, "position_bits", lambda n: F.lit(56))  # leaves 8 bits, as in an endless text
+    rows = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, measures int")
+    for r in quality_rules.apply_rules(rows).collect():
+        words = WORD.findall(texts[r["doc_id"]] or "")
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {k + j for k, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for j in range(3)}
+        assert r["measures"]["n_repeat_words"] == len(repeated)
+
+
 def test_sentencepiece_equals_the_library(docs, empty, texts):
     import sentencepiece
 
@@ -248,6 +261,22 @@ def test_classifier_finds_the_marked_class(spark, empty):
     assert pu_learning.score_texts(empty, nothing).count() == 0
 
 
+@pytest.mark.parametrize(("junk", "labelled_good"), [(0.0, 0.5), (0.0, 0.7), (0.05, 0.7), (0.3, 0.7)])
+def test_classifier_rejects_junk_alone(junk, labelled_good):
+    """Invented texts, where the labels' share of good texts isn't that of the documents."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abdeilnorst", k=5)) for _ in range(300)]
+    good = lambda: " ".join(rng.choices(words, k=60))
+    bad = lambda: " ".join(rng.choices([*words[:40], "###", "!!", "|"], k=60))
+    features = lambda texts: list(pu_learning.text_features(pa.array(texts)))
+    n = 600
+    model = pu_learning.fit(features([good() for _ in range(int(n * labelled_good))]), features([bad() for _ in range(int(n * (1 - labelled_good)))]),
+                            features([bad() if rng.random() < junk else good() for _ in range(2 * n)]))
+    assert np.mean(model.logits(features([good() for _ in range(500)])) >= 0) > 0.98
+    if junk:
+        assert np.mean(model.logits(features([bad() for _ in range(500)])) < 0) > 0.95
+
+
 def _similar_by_pairs(texts: list[str | None]) -> tuple[list[int], list[int]]:
     sets = []
     for t in texts:
