@@ -80,11 +80,12 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The rows that stay, with all their columns; one row of each text.
 
     Texts meet only the identifiers of dropped rows, so no text with many copies
-    gathers in one task.
+    gathers in one task.  They meet by a merge join whatever the table's size, since
+    dropped rows soon outgrow a broadcast.
     """
     stage = Stager(docs.sparkSession, new_work_dir(docs.sparkSession, "exact-dedup-rows"))
     found = stage(find_exact_copies(docs, id_col, text_col).where("group_size > 1").select("id", "row_hash", "kept"), "found")
-    return rows_that_stay(docs, found, id_col, text_col)
+    return rows_that_stay(docs, found.hint("merge"), id_col, text_col)
 
 
 def rows_that_stay(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
