@@ -99,6 +99,51 @@ def prefix_max_before(events: DataFrame, keys: list[str], values: dict[str, Colu
     return out.unionByName(unkeyed)
 
 
+def running_totals(events: DataFrame, keys: list[str], values: dict[str, Column],
+                   bounds: list[int], order_col: str = "seq") -> DataFrame:
+    """Add two columns per entry of ``values``: its sum over earlier rows with
+    the same ``keys``, and as ``<name>_low`` the lowest that this sum has been
+    so far, with 0 at the start.
+
+    Each (key, range) is summarised by its sum and its lowest running sum.  Two
+    such summaries combine into one, so a hot key is split over all ranges.
+    Values may not be null, and ``order_col`` must be unique per key.
+    """
+    part = Window.partitionBy(*keys, "_rng").orderBy(order_col)
+    carry = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    before = part.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = events.withColumn("_rng", range_of(F.col(order_col), bounds)).withColumns({f"_v_{o}": v for o, v in values.items()})
+    scanned = scanned.withColumns({f"_in_{o}": F.coalesce(F.sum(f"_v_{o}").over(before), F.lit(0)) for o in values})
+
+    sums = [F.sum(f"_v_{o}").alias(f"_s_{o}") for o in values]
+    lows = [F.least(F.min(f"_in_{o}"), F.sum(f"_v_{o}")).alias(f"_m_{o}") for o in values]
+    summary = scanned.groupBy(*keys, "_rng").agg(*sums, *lows)
+    summary = summary.withColumns({f"_c_{o}": F.coalesce(F.sum(f"_s_{o}").over(carry), F.lit(0)) for o in values})
+    summary = summary.select(*keys, "_rng", *[f"_c_{o}" for o in values], *[
+        F.coalesce(F.min(F.col(f"_c_{o}") + F.col(f"_m_{o}")).over(carry), F.lit(0)).alias(f"_l_{o}") for o in values])
+
+    up_to_here = part.rowsBetween(Window.unboundedPreceding, 0)
+    out = scanned.withColumns({f"_n_{o}": F.min(f"_in_{o}").over(up_to_here) for o in values}).join(summary, [*keys, "_rng"])
+    return out.withColumns({o: F.col(f"_c_{o}") + F.col(f"_in_{o}") for o in values}
+                           | {f"{o}_low": F.least(F.col(f"_l_{o}"), F.col(f"_c_{o}") + F.col(f"_n_{o}")) for o in values}).drop(
+        "_rng", *[f"_{kind}_{o}" for o in values for kind in ("v", "in", "n", "c", "l")])
+
+
+def first_after(rows: DataFrame, events: DataFrame, key: str, at: str, bounds: list[int]) -> DataFrame:
+    """Add ``ended_at`` to ``rows``: the ``seq`` of the first of ``events`` with
+    the same ``key`` later than the row's ``at``, or null.
+
+    Rows and events are scanned together from the end, so the work is linear
+    however many of both a key has.
+    """
+    back = -F.col(at)
+    both = (rows.withColumns({"_back": back, "_event": F.lit(None).cast("long")})
+            .unionByName(events.select(key, (-F.col("seq")).alias("_back"), (-F.col("seq")).alias("_event")), allowMissingColumns=True)
+            .withColumn("_is_row", F.col("_event").isNull()))
+    found = prefix_max_before(both, [key], {"_next": F.col("_event")}, [-b for b in reversed(bounds)], "_back")
+    return found.where("_is_row").withColumn("ended_at", -F.col("_next")).drop("_back", "_event", "_is_row", "_next")
+
+
 def order_bounds(df: DataFrame, order_col: str = "seq") -> list[int]:
     """Range cut points for a replay scan, sized from the session's shuffle width."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -15,24 +15,27 @@ Two logs need more than a per-key scan:
   at that moment, and a rejected add uses no space, so a disk's adds depend
   on each other in order.  Everything that does not depend on free space is
   decided in parallel first (null ids, missing files or disks, which file a
-  remove takes off every disk and when); then each disk's remaining
-  requests are folded in seq order.  Disks are independent, the input is
-  hash partitioned by disk and sorted, and the fold streams Arrow batches
-  with state for one disk at a time, so memory stays bounded by that state.
+  remove takes off every disk and when).  Then each disk's requests are
+  folded in seq order, with disks in parallel and one disk's state at a
+  time.  On a disk with very many requests, running totals first bound the
+  free space that it can have at each: a file larger than the upper bound
+  is refused, one within the lower bound fits.  Each round of this settles
+  more requests and narrows the bounds, and only what is left is folded;
+  that is little unless the disk's room is scarce all along.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.functions.rules import DISK_RULES, FILE_RULES, distinct_requests, first_broken_rule
-from stowage.functions.scan import order_bounds, prefix_max_before
+from stowage.functions.scan import first_after, order_bounds, prefix_max_before, running_totals
 from stowage.inventory import Inventory
 from stowage.operators.mutations import unique_by_key
 from stowage.schema import ALREADY_EXISTS, BAD_PARAMS, ERROR, NOT_EXISTS, OK
@@ -129,78 +132,118 @@ NEVER = -2        # no remove of the file yet
 FROM_SNAPSHOT = -1  # placed before the log started
 
 
+ROUNDS = 2
+HOT_REQUESTS = 100_000
+
+
 def _fold_disks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold each disk's requests in seq order; rows arrive sorted by (disk_id, epoch, seq).
+    """Fold each disk's open requests in seq order; rows arrive sorted by (disk_id, epoch, seq).
 
     A disk that was deleted and inserted again starts over in a new ``epoch``.
     Per row: ``kind`` (add/remove), ``size``, ``free0`` (the disk's stored
-    free space), ``snap`` (the pair was in the snapshot) and ``last_remove``
-    (seq of the latest earlier remove of the file on any disk).  A pair is
-    on the disk when its latest placing (snapshot or accepted add) is later
-    than the file's latest remove.
+    free space), ``known`` (what settled requests before it changed), ``snap``
+    (the pair was in the snapshot) and ``last_remove`` (seq of the latest
+    earlier remove of the file on any disk).  A pair is on the disk when its
+    latest placing (snapshot or accepted add) is later than the file's latest
+    remove.  Rows with a ``status`` are settled adds that open requests of the
+    same file depend on; they aren't returned.
     """
     disk = epoch = None
-    free = 0
+    moved = 0
     placed_at: dict[int, int] = {}
     for pdf in batches:
-        n = len(pdf)
-        status = np.empty(n, dtype=object)
-        delta = np.zeros(n, dtype=np.int64)
-        placed = np.zeros(n, dtype=bool)
-        disks = pdf["disk_id"].to_numpy()
-        epochs = pdf["epoch"].to_numpy()
-        kinds = pdf["kind"].to_numpy()
-        files = pdf["file_id"].to_numpy()
-        sizes = pdf["size"].to_numpy()
-        free0 = pdf["free0"].to_numpy()
-        snaps = pdf["snap"].to_numpy()
-        removes = pdf["last_remove"].to_numpy()
-        seqs = pdf["seq"].to_numpy()
-        for i in range(n):
-            if disks[i] != disk or epochs[i] != epoch:
-                disk, epoch, free, placed_at = disks[i], epochs[i], int(free0[i]), {}
-            f = int(files[i])
-            latest = placed_at.get(f, FROM_SNAPSHOT if snaps[i] else None)
-            on_disk = latest is not None and latest > int(removes[i])
-            size = int(sizes[i])
-            if kinds[i] == ADD:
-                if size > free:
-                    status[i] = BAD_PARAMS
-                elif on_disk:
-                    status[i] = ALREADY_EXISTS
-                else:
-                    status[i] = OK
-                    free -= size
-                    delta[i] = -size
-                    placed[i] = True
-                    placed_at[f] = int(seqs[i])
+        out = []
+        columns = ["disk_id", "epoch", "seq", "file_id", "kind", "size", "free0", "known", "snap", "last_remove", "status"]
+        for d, e, seq, f, kind, size, free0, known, snap, last_remove, settled in zip(*[pdf[c].tolist() for c in columns], strict=True):
+            if d != disk or e != epoch:
+                disk, epoch, moved, placed_at = d, e, 0, {}
+            if settled is not None:
+                placed_at[f] = seq
+                continue
+            latest = placed_at.get(f, FROM_SNAPSHOT if snap else None)
+            on_disk = latest is not None and latest > last_remove
+            status, delta = OK, 0
+            if kind == REMOVE:
+                delta = size if on_disk else 0
+            elif size > free0 + known + moved:
+                status = BAD_PARAMS
+            elif on_disk:
+                status = ALREADY_EXISTS
             else:
-                status[i] = OK
-                if on_disk:
-                    free += size
-                    delta[i] = size
-        yield pd.DataFrame({"seq": seqs, "disk_id": disks, "epoch": epochs, "file_id": files, "kind": kinds,
-                            "status": status, "delta": delta, "placed": placed})
+                delta, placed_at[f] = -size, seq
+            moved += delta
+            out.append((seq, d, e, f, kind, status, delta, kind == ADD and status == OK))
+        yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
 
 
-def fold_placements(rows: DataFrame) -> DataFrame:
-    """Status, change of free space and placing of each row, with disks folded in parallel."""
-    return (rows.repartition("disk_id", "epoch").sortWithinPartitions("disk_id", "epoch", "seq")
-            .mapInPandas(_fold_disks, _FOLD_SCHEMA))
+def settle_clear_cases(rows: DataFrame, bounds: list[int]) -> DataFrame:
+    """Add ``status`` and ``delta`` (change of free space) to requests whose outcome bounds of the free space show.
 
+    ``status`` stays null for the others.  Whether a file is on the disk is known
+    unless an earlier add since its last remove may have put it there.
+    """
+    disk, size, is_add = ["disk_id", "epoch"], F.col("size"), F.col("kind") == ADD
+    rows = prefix_max_before(rows, [*disk, "file_id"], {"_added": F.when(is_add, F.col("seq"))}, bounds)
+    on_disk = (F.when(F.col("snap") & (F.col("last_remove") == NEVER), True)
+               .when(F.coalesce(F.col("_added") > F.col("last_remove"), F.lit(False)), None).otherwise(False))
+    rows = rows.withColumn("_on", on_disk).drop("_added").withColumns({
+        "status": F.when(~is_add & F.col("_on").isNotNull(), OK),
+        "delta": F.when(~is_add & F.col("_on"), size).otherwise(0).cast("long")})
+    for _ in range(ROUNDS):
+        is_open, on = F.col("status").isNull(), F.coalesce("_on", F.lit(False))
+        least = F.when(is_open & is_add & ~on, -size).otherwise(F.col("delta"))
+        most = F.when(is_open & ~is_add, size).otherwise(F.col("delta"))
+        rows = running_totals(rows, disk, {"_least": least, "_most": most}, bounds)
+        # Free space never falls below zero, so neither does its lower bound.
+        floor = F.least("free0", F.lit(0))
+        low = F.col("free0") + F.col("_least") - F.least(F.lit(0), F.col("free0") + F.col("_least_low") - floor)
+        fits = is_open & is_add & (size <= low) & F.col("_on").isNotNull()
+        refused = is_open & is_add & (size > F.col("free0") + F.col("_most"))
+        rows = rows.withColumns({
+            "status": F.when(refused, BAD_PARAMS).when(fits, F.when(on, ALREADY_EXISTS).otherwise(OK)).otherwise(F.col("status")),
+            "delta": F.when(fits & ~on, -size).otherwise(F.col("delta"))}).drop("_least", "_least_low", "_most", "_most_low")
+    return rows.drop("_on")
+
+
+def fold_placements(rows: DataFrame, bounds: list[int], stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Status, change of free space and placing of each row, as if applied one at a time.
+
+    Disks with up to ``HOT_REQUESTS`` rows are folded as they are.  On hotter ones, clear cases are settled first.
+    """
+    disk, pair = ["disk_id", "epoch"], ["disk_id", "epoch", "file_id"]
+    rows = stage(rows, "placement-rows")
+    hot = stage(rows.groupBy(*disk).count().where(F.col("count") > HOT_REQUESTS).select(*disk), "hot-disks")
+    done = None
+    if not hot.isEmpty():
+        settled = stage(settle_clear_cases(rows.join(hot, disk, "left_semi"), bounds), "placements-settled")
+        still_open = settled.where("status is null")
+        placing = (F.col("kind") == ADD) & (F.col("status") == OK)
+        totals = running_totals(settled, disk, {"known": F.col("delta")}, bounds)
+        needed = (rows.join(hot, disk, "left_anti").unionByName(totals.where("status is null"), allowMissingColumns=True)
+                  .unionByName(totals.where(placing).join(still_open.select(*pair).distinct(), pair, "left_semi"), allowMissingColumns=True))
+        done = settled.where("status is not null").withColumn("placed", placing).select(*_FOLD_SCHEMA.fieldNames())
+    else:
+        needed = rows.withColumns({"known": F.lit(0), "status": F.lit(None).cast("string")})
+    folded = (needed.withColumn("known", F.coalesce("known", F.lit(0))).repartition(*disk).sortWithinPartitions(*disk, "seq")
+              .mapInPandas(_fold_disks, _FOLD_SCHEMA))
+    return stage(folded.unionByName(done) if done else folded, "placement-fold")
+
+
+class Placements(NamedTuple):
+    """A replayed placement log.
+
+    ``decided`` (seq, status) are requests that touch no disk, ``folded`` all others.
+    ``stays`` (file_id, disk_id, ended_at) are all placements there have been, with the
+    seq of the remove that ended each.
+    """
 
-def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
-                    stage=None) -> tuple[DataFrame, Inventory]:
-    """Add and remove requests for placements, keeping free space in step.
+    decided: DataFrame
+    folded: DataFrame
+    stays: DataFrame
 
-    add: BAD_PARAMS with a null id; NOT_EXISTS when the file or disk is not
-    stored; BAD_PARAMS when the stored size exceeds the free space at that
-    moment; ALREADY_EXISTS when the file is on the disk; else OK, and the
-    free space drops by the size.  remove: always OK; the named disk gets
-    the size back if the file is on it; the file leaves every disk.
 
-    Outcomes: (seq, status, refunded, links_removed).
-    """
+def replay_placements(inv: Inventory, log: DataFrame, action: str | None, stage: Callable[[DataFrame, str], DataFrame]) -> Placements:
+    """Apply a placement log's requests in seq order; with ``action``, only those."""
     reqs = distinct_requests(log if action is None else log.where(F.col("action") == action)).select(
         "seq", "action", "file_id", "disk_id")
     files = unique_by_key(inv.files.select("file_id", "size"), ["file_id"])
@@ -208,56 +251,80 @@ def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
     snap_pairs = unique_by_key(inv.placements.select("file_id", "disk_id"), ["file_id", "disk_id"])
 
     is_remove = (F.col("action") == "remove") & F.col("file_id").isNotNull()
-    scanned = prefix_max_before(reqs, ["file_id"], {"_lr": F.when(is_remove, F.col("seq"))},
-                                order_bounds(reqs))
+    bounds = order_bounds(log)
+    scanned = prefix_max_before(reqs, ["file_id"], {"_lr": F.when(is_remove, F.col("seq"))}, bounds)
     scanned = (scanned.join(files, "file_id", "left").join(disks, "disk_id", "left")
                .join(snap_pairs.withColumn("snap", F.lit(True)), ["file_id", "disk_id"], "left"))
-    live = (F.col("file_id").isNotNull() & F.col("disk_id").isNotNull()
-            & F.col("size").isNotNull() & F.col("free0").isNotNull())
     is_add = F.col("action") == "add"
+    live = (F.col("file_id").isNotNull() & F.col("disk_id").isNotNull() & F.col("size").isNotNull() & F.col("free0").isNotNull()
+            & (is_add | F.col("action").eqNullSafe("remove")))
 
     # Only requests that can move free space are folded; the rest are decided here.
-    fold_in = (scanned.where(live & (is_add | F.col("action").eqNullSafe("remove")))
-               .select("seq", "disk_id", F.lit(NEVER).cast("long").alias("epoch"), "file_id",
-                       F.when(is_add, F.lit(ADD)).otherwise(F.lit(REMOVE)).cast("int").alias("kind"),
-                       "size", "free0", F.coalesce("snap", F.lit(False)).alias("snap"),
-                       F.coalesce("_lr", F.lit(NEVER)).alias("last_remove")))
-    folded = fold_placements(fold_in)
-    if stage is not None:
-        folded = stage(folded, "placement-fold")
-
-    decided = scanned.where(~(live & (is_add | F.col("action").eqNullSafe("remove")))).select(
+    folded = fold_placements(
+        scanned.where(live).select(
+            "seq", "disk_id", F.lit(NEVER).cast("long").alias("epoch"), "file_id",
+            F.when(is_add, F.lit(ADD)).otherwise(F.lit(REMOVE)).cast("int").alias("kind"),
+            "size", "free0", F.coalesce("snap", F.lit(False)).alias("snap"),
+            F.coalesce("_lr", F.lit(NEVER)).alias("last_remove")), bounds, stage)
+    decided = scanned.where(~live).select(
         "seq", F.when(is_add & (F.col("file_id").isNull() | F.col("disk_id").isNull()), F.lit(BAD_PARAMS))
-        .when(is_add, F.lit(NOT_EXISTS)).otherwise(F.lit(OK)).alias("status"),
-        F.lit(0).cast("long").alias("refunded"))
-    from_fold = folded.select("seq", "status",
-                              F.when(F.col("kind") == REMOVE, F.col("delta")).otherwise(F.lit(0))
-                              .cast("long").alias("refunded"))
-
-    # Links a remove takes off: placements of the file alive just before it.
-    # Snapshot pairs alive until the file's first remove; accepted adds alive
-    # until the next remove after them.
-    adds = folded.where("placed").select("file_id", "disk_id", F.col("seq").alias("_at"))
-    established = snap_pairs.select("file_id", "disk_id", F.lit(FROM_SNAPSHOT).cast("long").alias("_at")
-                                    ).unionByName(adds)
-    removes = reqs.where(is_remove).select("seq", "file_id")
-    nxt = prefix_max_before(removes, ["file_id"],
-                            {"_prev": F.col("seq")}, order_bounds(reqs))
-    # Each remove covers placements made after the previous remove of the file.
-    window_of = nxt.select("seq", "file_id", F.coalesce("_prev", F.lit(NEVER)).alias("_prev"))
-    removed_links = (established.join(window_of, "file_id")
-                     .where((F.col("_at") > F.col("_prev")) & (F.col("_at") < F.col("seq")))
-                     .groupBy("seq").agg(F.count("*").alias("_links")))
-    outcomes = (decided.unionByName(from_fold).join(removed_links, "seq", "left")
-                .select("seq", "status", "refunded",
-                        F.coalesce("_links", F.lit(0)).cast("long").alias("links_removed")))
-
-    last_remove = removes.groupBy("file_id").agg(F.max("seq").alias("_last"))
-    final = (established.join(last_remove, "file_id", "left")
-             .where(F.col("_last").isNull() | (F.col("_at") > F.col("_last")))
-             .select("file_id", "disk_id").dropDuplicates(["file_id", "disk_id"]))
-    moved = folded.groupBy("disk_id").agg(F.sum("delta").alias("_delta"))
+        .when(is_add, F.lit(NOT_EXISTS)).otherwise(F.lit(OK)).alias("status"))
+
+    made = (snap_pairs.select("file_id", "disk_id", F.lit(FROM_SNAPSHOT).cast("long").alias("_at"))
+            .unionByName(folded.where("placed").select("file_id", "disk_id", F.col("seq").alias("_at"))))
+    stays = first_after(made, reqs.where(is_remove), "file_id", "_at", bounds).drop("_at")
+    return Placements(decided, folded, stage(stays, "stays"))
+
+
+def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
+                    stage=None) -> tuple[DataFrame, Inventory]:
+    """Add and remove requests for placements, keeping free space in step.
+
+    add: BAD_PARAMS with a null id; NOT_EXISTS when the file or disk is not
+    stored; BAD_PARAMS when the stored size exceeds the free space at that
+    moment; ALREADY_EXISTS when the file is on the disk; else OK, and the
+    free space drops by the size.  remove: always OK; the named disk gets
+    the size back if the file is on it; the file leaves every disk.
+
+    Outcomes: (seq, status, refunded, links_removed).
+    """
+    done = replay_placements(inv, log, action, stage or (lambda df, name: df))
+    refunded = F.when(F.col("kind") == REMOVE, F.col("delta")).otherwise(0).cast("long")
+    links = done.stays.where("ended_at is not null").groupBy(F.col("ended_at").alias("seq")).agg(F.count("*").alias("_links"))
+    outcomes = (done.decided.withColumn("refunded", F.lit(0).cast("long"))
+                .unionByName(done.folded.select("seq", "status", refunded.alias("refunded")))
+                .join(links, "seq", "left")
+                .select("seq", "status", "refunded", F.coalesce("_links", F.lit(0)).cast("long").alias("links_removed")))
+
+    final = done.stays.where("ended_at is null").select("file_id", "disk_id").dropDuplicates(["file_id", "disk_id"])
+    moved = done.folded.groupBy("disk_id").agg(F.sum("delta").alias("_delta"))
     new_disks = (inv.disks.join(moved, "disk_id", "left")
                  .withColumn("free_space", F.col("free_space") + F.coalesce("_delta", F.lit(0)))
                  .select(inv.disks.columns))
     return outcomes, inv.with_(placements=final.select(inv.placements.columns), disks=new_disks)
+
+
+def disk_space_ledger(inv: Inventory, log: DataFrame, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """What a placement log did to each disk's free space, one row per disk.
+
+    ``taken`` by accepted adds, ``refunded`` by removes that named the disk, ``lost`` with files
+    that removes naming another disk, or none, took off it.  ``lowest_free`` is the least
+    free space at any moment, and ``refused_adds`` counts adds of stored files that didn't fit.
+    """
+    done = replay_placements(inv, log, None, stage)
+    is_add = F.col("kind") == ADD
+    moves = running_totals(done.folded, ["disk_id"], {"before": F.col("delta")}, order_bounds(log))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    moved = moves.groupBy("disk_id").agg(
+        total(F.when(is_add, -F.col("delta"))).alias("taken"), total(F.when(~is_add, F.col("delta"))).alias("refunded"),
+        F.least(F.lit(0), F.min(F.col("before") + F.col("delta"))).alias("lowest"),
+        F.count(F.when(is_add & (F.col("status") == BAD_PARAMS), 1)).alias("refused"))
+    sizes = unique_by_key(inv.files.select("file_id", "size"), ["file_id"])
+    off = done.stays.where("ended_at is not null").join(sizes, "file_id").groupBy("disk_id").agg(F.sum("size").alias("off"))
+    disks = unique_by_key(inv.disks.select("disk_id", "free_space"), ["disk_id"]).join(moved, "disk_id", "left").join(off, "disk_id", "left")
+    value = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return disks.select(
+        "disk_id", F.col("free_space").alias("opening_free"), value("taken").alias("taken"), value("refunded").alias("refunded"),
+        (value("off") - value("refunded")).alias("lost"),
+        (F.col("free_space") - value("taken") + value("refunded")).alias("closing_free"),
+        (F.col("free_space") + value("lowest")).alias("lowest_free"), value("refused").alias("refused_adds"))

@@ -134,6 +134,12 @@ def apply_pair_requests(spark: SparkSession, folder: str, out_dir: str | None =
     return run_write(spark, "apply_pair_requests", apply, ["stored_files", "disks"], _STATUS, out_dir)
 
 
+def disk_space_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for each disk's free space over the placement log."""
+    stage = Stager(spark, new_work_dir(spark, "disk-space-ledger"))
+    return admission.disk_space_ledger(load_inventory(spark, folder), load_log(spark, folder, "place_requests"), stage)
+
+
 def cost_by_type_after_placements(spark: SparkSession, folder: str) -> DataFrame:
     """Storage cost per file type after the whole placement log is applied."""
     stage = Stager(spark, new_work_dir(spark, "cost-after-placements"))

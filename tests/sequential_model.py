@@ -45,8 +45,17 @@ class Model:
         self.files = _by_key(_rows(folder, "stored_files"), "file_id", ["file_type", "size"])
         self.disks = _by_key(_rows(folder, "disks"), "disk_id", ["company", "speed", "free_space", "cost"])
         self.rams = _by_key(_rows(folder, "ram_modules"), "ram_id", ["company", "size"])
-        self.placements = _pairs(_rows(folder, "file_placements"), "file_id", "disk_id")
+        self.disks_of: dict = defaultdict(set)  # kept by file, so that a request looks at its own file only
+        for f, d in _pairs(_rows(folder, "file_placements"), "file_id", "disk_id"):
+            self.disks_of[f].add(d)
         self.attachments = _pairs(_rows(folder, "ram_attachments"), "ram_id", "disk_id")
+        self.ledger: dict = defaultdict(lambda: defaultdict(int))
+        for d, v in self.disks.items():
+            self.ledger[d].update(opening_free=v[2], lowest_free=v[2])
+
+    @property
+    def placements(self) -> set:
+        return {(f, d) for f, ds in self.disks_of.items() for d in ds}
 
     def requests(self, log: str, action: str | None = None) -> list[dict]:
         if self.only is not None:
@@ -75,12 +84,11 @@ class Model:
                 refunded = 0
                 if fid is not None and fid in self.files:
                     size = self.files[fid][1]
-                    holding = [d for f, d in self.placements if f == fid]
+                    holding = self.disks_of.pop(fid, set())
                     for d in holding:
                         c, s, free, cost = self.disks[d]
                         self.disks[d] = (c, s, free + size, cost)
                     refunded = size * len(holding)
-                    self.placements = {(f, d) for f, d in self.placements if f != fid}
                     del self.files[fid]
                 out[r["seq"]] = (OK, refunded)
         return out
@@ -103,7 +111,8 @@ class Model:
                     out[r["seq"]] = OK
             elif did is not None and did in self.disks:
                 del self.disks[did]
-                self.placements = {(f, d) for f, d in self.placements if d != did}
+                for held in self.disks_of.values():
+                    held.discard(did)
                 self.attachments = {(m, d) for m, d in self.attachments if d != did}
                 out[r["seq"]] = OK
             else:
@@ -177,9 +186,6 @@ class Model:
     def place_log(self, action: str | None = None) -> dict:
         """seq -> (status, refunded, links_removed)."""
         out = {}
-        on_file: dict = defaultdict(set)
-        for f, d in self.placements:
-            on_file[f].add(d)
         for r in self.requests("place_requests", action):
             fid, did = r["file_id"], r["disk_id"]
             if r["action"] == "add":
@@ -187,32 +193,31 @@ class Model:
                     out[r["seq"]] = (BAD, 0, 0)
                 elif fid not in self.files or did not in self.disks:
                     out[r["seq"]] = (NE, 0, 0)
+                elif self.files[fid][1] > self.disks[did][2]:
+                    out[r["seq"]] = (BAD, 0, 0)
+                    self.ledger[did]["refused_adds"] += 1
+                elif did in self.disks_of[fid]:
+                    out[r["seq"]] = (AE, 0, 0)
                 else:
-                    size = self.files[fid][1]
-                    c, s, free, cost = self.disks[did]
-                    if size > free:
-                        out[r["seq"]] = (BAD, 0, 0)
-                    elif did in on_file[fid]:
-                        out[r["seq"]] = (AE, 0, 0)
-                    else:
-                        on_file[fid].add(did)
-                        self.disks[did] = (c, s, free - size, cost)
-                        out[r["seq"]] = (OK, 0, 0)
+                    self.disks_of[fid].add(did)
+                    self._move(did, -self.files[fid][1], "taken")
+                    out[r["seq"]] = (OK, 0, 0)
             else:
-                refunded = 0
-                removed = 0
-                if fid is not None:
-                    if did in on_file[fid]:
-                        size = self.files[fid][1]
-                        c, s, free, cost = self.disks[did]
-                        self.disks[did] = (c, s, free + size, cost)
-                        refunded = size
-                    removed = len(on_file[fid])
-                    on_file[fid] = set()
-                out[r["seq"]] = (OK, refunded, removed)
-        self.placements = {(f, d) for f, ds in on_file.items() for d in ds}
+                held = self.disks_of.pop(fid, set()) if fid is not None else set()
+                for d in held:
+                    if d == did:
+                        self._move(d, self.files[fid][1], "refunded")
+                    else:
+                        self.ledger[d]["lost"] += self.files[fid][1]
+                out[r["seq"]] = (OK, self.files[fid][1] if did in held else 0, len(held))
         return out
 
+    def _move(self, did: int, change: int, entry: str) -> None:
+        c, s, free, cost = self.disks[did]
+        self.disks[did] = (c, s, free + change, cost)
+        self.ledger[did][entry] += abs(change)
+        self.ledger[did]["lowest_free"] = min(self.ledger[did]["lowest_free"], free + change)
+
     def all_logs(self) -> set:
         """(log, seq, status) of all logs, merged into one arrival order."""
         steps = {"file_requests": self.file_log, "disk_requests": self.disk_log, "ram_requests": self.ram_log,
