@@ -1,7 +1,7 @@
 """Read-only jobs over a folder of inventory tables and request logs.
 
 Each job takes a SparkSession and the folder holding ``<table>.parquet``
-files, and returns the result as a lazy DataFrame.  Nothing is written.
+files, and returns the result as a lazy DataFrame.  No table is changed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.rules import DISK_RULES, FILE_RULES, RAM_RULES
-from stowage.operators import analytics, capacity, checks, inquiries, lookups, overlap
+from stowage.operators import analytics, capacity, checks, inquiries, lookups, overlap, rehoming
+from stowage.session import Stager, new_work_dir
 from stowage.sources.parquet import load_inventory, load_log
 
 
@@ -233,3 +234,11 @@ def delete_impact_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Dry-run counts of what the delete requests would remove."""
     logs = _logs(spark, folder, "file_requests", "disk_requests", "ram_requests")
     return checks.delete_impact_counts(logs, load_inventory(spark, folder))
+
+
+# Planning
+
+def rehome_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A new disk for every file that has no copy outside the disks asked to be deleted."""
+    stage = Stager(spark, new_work_dir(spark, "rehome-files"))
+    return rehoming.rehome_files(load_inventory(spark, folder), load_log(spark, folder, "disk_requests"), stage)
