@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.inventory import Inventory
-from stowage.operators import admission, analytics, mutations, replay
+from stowage.operators import admission, analytics, labels, mutations, replay
 from stowage.schema import SNAPSHOT_SCHEMAS
 from stowage.session import Stager, new_work_dir, path_exists, touch
 from stowage.sources.parquet import load_inventory, load_log
@@ -201,3 +201,9 @@ def inventory_changes(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(name).alias("table_name"), "item_id", "link_disk_id", change.alias("change"), "new.*")
         report = part if report is None else report.unionByName(part)
     return report
+
+
+def unify_labels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Give file types and companies one spelling each, and report every spelling's new form."""
+    return run_write(spark, "unify_labels", lambda stage: labels.unify_labels(load_inventory(spark, folder), stage),
+                     ["stored_files", "disks", "ram_modules"], ["domain", "label", "unified", "row_count"], out_dir)
