@@ -9,8 +9,12 @@ goes through ``foreachBatch``:
    starting from the newest state that holds no later request.  Requests that
    were applied after that state are applied again with the batch's own, so
    the result doesn't depend on the order in which files arrive;
-3. the new requests, the state tables and the statuses are written under the
-   batch id, then an empty file commits the batch.
+3. the new requests, the rows that changed and the statuses are written under
+   the batch id, then an empty file commits the batch.
+
+Only the part of the inventory that a batch's requests can touch is replayed, so
+a small batch costs one filtered scan of the tables and writes few rows (see
+:mod:`stowage.streaming.state`).
 
 A batch that failed half way is run again by Spark with the same id and rows;
 it starts from the same committed state and overwrites its own partial output,
@@ -21,26 +25,15 @@ late file costs another pass over the requests that follow its first one.
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.inventory import Inventory
-from stowage.schema import SNAPSHOT_SCHEMAS, LOG_SCHEMAS
-from stowage.session import Stager, touch
-from stowage.sources.parquet import load_inventory
-
-
-class Commit(NamedTuple):
-    """A finished batch, the highest seq applied by then, and the batch whose tables hold the state."""
-
-    batch: int
-    high: int
-    state: int
-
-
-SNAPSHOT = Commit(-1, -(1 << 63), -1)
+from stowage.operators.mutations import unique_by_key
+from stowage.schema import LOG_SCHEMAS, SNAPSHOT_KEYS
+from stowage.session import Stager
+from stowage.streaming.state import Commit, StateTables, touched
 
 
 def read_log_stream(spark: SparkSession, folder: str, log_name: str,
@@ -56,31 +49,25 @@ class StreamApplier:
     """Keeps the state tables of one stream under ``out_dir``.
 
     ``apply_log(inventory, requests, stage)`` returns (outcomes, inventory);
-    ``tables`` are the tables it changes.
+    it reads the tables ``used`` and changes ``tables``.
     """
 
     def __init__(self, spark: SparkSession, snapshot_folder: str, out_dir: str,
-                 apply_log: Callable, tables: list[str], columns: list[str]):
+                 apply_log: Callable, used: list[str], tables: list[str], columns: list[str]):
         self.spark = spark
-        self.snapshot_folder = snapshot_folder
         self.out_dir = out_dir
+        self.state = StateTables(spark, snapshot_folder, out_dir)
         self.apply_log = apply_log
+        self.used = used
         self.tables = tables
         self.columns = columns
 
-    def commits(self) -> list[Commit]:
-        """The snapshot and all finished batches, in order."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.out_dir}/commits")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
-        return [SNAPSHOT, *sorted(Commit(*map(int, n.split("_"))) for n in names)]
-
-    def state_at(self, commit: Commit) -> Inventory:
-        stored = load_inventory(self.spark, self.snapshot_folder).tables()
-        if commit.state >= 0:
-            for t in self.tables:
-                stored[t] = self.spark.read.schema(SNAPSHOT_SCHEMAS[t]).parquet(f"{self.out_dir}/state/batch={commit.state}/{t}")
-        return Inventory.from_tables(stored)
+    def _touched(self, commit: Commit, requests: DataFrame, stage: Stager) -> Inventory:
+        """What ``requests`` can read or change of the inventory after ``commit``."""
+        tables = touched(self.state.inventory(commit), requests).tables()
+        return Inventory.from_tables({
+            name: stage(unique_by_key(table, SNAPSHOT_KEYS[name]), name) if name in self.used else table
+            for name, table in tables.items()})
 
     def _later(self, commits: list[Commit], low: int) -> tuple[Commit, DataFrame | None]:
         """The newest state before ``low``, and the requests applied since then."""
@@ -89,7 +76,7 @@ class StreamApplier:
         return base, self.spark.read.parquet(*paths) if paths else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        commits = self.commits()
+        commits = self.state.commits()
         last = commits[-1]
         if last.batch >= batch_id:
             return
@@ -102,22 +89,21 @@ class StreamApplier:
             new = stage(new.join(later.select("seq"), "seq", "left_anti"), "unanswered")
             seqs = new.agg(*span).first()
         if seqs.low is None:
-            touch(self.spark, f"{self.out_dir}/commits/{batch_id}_{last.high}_{last.state}")
+            self.state.commit(last._replace(batch=batch_id))
             return
         new.write.mode("overwrite").parquet(f"{self.out_dir}/requests/batch={batch_id}")
         base, later = self._later(commits, seqs.low)
         requests = new if later is None else stage(new.unionByName(later), "requests")
-        outcomes, inv = self.apply_log(self.state_at(base), requests, stage)
-        stored = inv.tables()
-        for t in self.tables:
-            stored[t].select(*SNAPSHOT_SCHEMAS[t].fieldNames()).write.mode("overwrite").parquet(
-                f"{self.out_dir}/state/batch={batch_id}/{t}")
+        before = self._touched(base, requests, stage)
+        outcomes, after = self.apply_log(before, requests, stage)
+        self.state.write_changes(batch_id, before, after, self.tables)
         outcomes.select(*self.columns).write.mode("overwrite").parquet(f"{self.out_dir}/statuses/batch={batch_id}")
-        touch(self.spark, f"{self.out_dir}/commits/{batch_id}_{max(last.high, seqs.high)}_{batch_id}")
+        self.state.commit(Commit(batch_id, max(last.high, seqs.high), batch_id, base.state))
+        self.state.compact(self.tables)
 
     def statuses(self) -> DataFrame:
         """One row per request: its status by the last batch that applied it."""
-        paths = [f"{self.out_dir}/statuses/batch={c.batch}" for c in self.commits() if c.batch >= 0 and c.state == c.batch]
+        paths = [f"{self.out_dir}/statuses/batch={c.batch}" for c in self.state.commits() if c.batch >= 0 and c.state == c.batch]
         if not paths:
             return self.spark.createDataFrame([], "seq bigint, status string")
         answers = self.spark.read.option("basePath", f"{self.out_dir}/statuses").parquet(*paths)

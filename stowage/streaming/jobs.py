@@ -9,6 +9,8 @@ from stowage.session import new_work_dir
 from stowage.streaming.apply import StreamApplier, run_stream
 
 _STATUS = ["seq", "status"]
+_FILES = ["stored_files", "disks", "file_placements"]
+_LINKS = ["ram_modules", "disks", "ram_attachments"]
 
 
 def _place(inv, requests, stage):
@@ -27,7 +29,7 @@ def stream_place_requests(spark: SparkSession, folder: str, out_dir: str | None
                           log_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply the placement log as it arrives, keeping placements and free space current."""
     out = out_dir or new_work_dir(spark, "stream-place")
-    applier = StreamApplier(spark, folder, out, _place, ["disks", "file_placements"], _STATUS)
+    applier = StreamApplier(spark, folder, out, _place, _FILES, ["disks", "file_placements"], _STATUS)
     return run_stream(spark, log_folder or folder, "place_requests", applier, files_per_batch)
 
 
@@ -35,7 +37,7 @@ def stream_file_requests(spark: SparkSession, folder: str, out_dir: str | None =
                          log_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply the file insert and delete log as it arrives."""
     out = out_dir or new_work_dir(spark, "stream-file")
-    applier = StreamApplier(spark, folder, out, _files, ["stored_files", "disks", "file_placements"], _STATUS)
+    applier = StreamApplier(spark, folder, out, _files, _FILES, _FILES, _STATUS)
     return run_stream(spark, log_folder or folder, "file_requests", applier, files_per_batch)
 
 
@@ -43,5 +45,5 @@ def stream_link_requests(spark: SparkSession, folder: str, out_dir: str | None =
                          log_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply the RAM attach and detach log as it arrives."""
     out = out_dir or new_work_dir(spark, "stream-link")
-    applier = StreamApplier(spark, folder, out, _links, ["ram_attachments"], _STATUS)
+    applier = StreamApplier(spark, folder, out, _links, _LINKS, ["ram_attachments"], _STATUS)
     return run_stream(spark, log_folder or folder, "link_requests", applier, files_per_batch)

@@ -17,8 +17,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stowage.plans import reports, writes
-from stowage.streaming import jobs
+from stowage.streaming import jobs, state
 from stowage.streaming.quarantine import stream_request_quarantine
+from stowage.streaming.state import StateTables
 
 
 def _split(src: str, log: str, dest: str, parts: int = 4) -> list[pa.Table]:
@@ -72,9 +73,30 @@ def test_files_in_reverse_order_give_the_same_result(spark, small_dir, scratch,
     _arrive(chunks, log, logs, range(2, 3))
     got = sorted(map(tuple, run(spark, small_dir, out, logs, 1).collect()))
     assert got == sorted(map(tuple, getattr(writes, batch)(spark, small_dir, f"{scratch}/whole").collect()))
-    last = max(os.listdir(f"{out}/state"), key=lambda name: int(name.split("=")[1]))
-    state, whole = (spark.read.parquet(f"{f}/{table}") for f in (f"{out}/state/{last}", f"{scratch}/whole"))
-    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, whole.collect()))
+    kept = StateTables(spark, small_dir, out).inventory().tables()[table]
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, spark.read.parquet(f"{scratch}/whole/{table}").collect()))
+
+
+def test_small_batches_write_few_rows_and_whole_tables_now_and_then(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_AFTER", 2)
+    logs, out = f"{scratch}/logs", f"{scratch}/out"
+    log = pq.read_table(f"{small_dir}/file_requests.parquet")
+    log = log.take(pc.sort_indices(log, [("seq", "ascending")])).slice(0, 40)
+    os.makedirs(logs)
+    _arrive([log.slice(i * 10, 10) for i in range(4)], "file_requests", logs, range(4))
+    jobs.stream_file_requests(spark, small_dir, out, logs, 1)
+    os.makedirs(f"{scratch}/whole")
+    for table in state.SNAPSHOT_SCHEMAS:
+        os.symlink(f"{small_dir}/{table}.parquet", f"{scratch}/whole/{table}.parquet")
+    pq.write_table(log, f"{scratch}/whole/file_requests.parquet")
+    writes.apply_file_requests(spark, f"{scratch}/whole", f"{scratch}/batch")
+    tables = StateTables(spark, small_dir, out).inventory().tables()
+    assert len(os.listdir(f"{out}/compacted")) > 0
+    for table in ("stored_files", "disks", "file_placements"):
+        expected = sorted(map(tuple, spark.read.parquet(f"{scratch}/batch/{table}").collect()))
+        assert sorted(map(tuple, tables[table].collect())) == expected
+    changed = spark.read.parquet(f"{out}/changes/stored_files").groupBy("batch").count().collect()
+    assert changed and all(r["count"] <= 10 for r in changed)
 
 
 def test_quarantine_matches_checks(spark, small_dir, scratch):
