@@ -15,11 +15,13 @@ what other logs put there.  The work splits by what depends on what:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.rules import DISK_RULES, FILE_RULES, RAM_RULES, distinct_requests, first_broken_rule
-from stowage.functions.scan import order_bounds, prefix_max_before
+from stowage.functions.scan import first_after, order_bounds, prefix_max_before
 from stowage.inventory import Inventory
 from stowage.operators.admission import ADD, FROM_SNAPSHOT, NEVER, REMOVE, fold_placements, greedy_pair_matching
 from stowage.operators.mutations import unique_by_key
@@ -155,8 +157,35 @@ def _replay_placements(met: DataFrame, files: DataFrame, disks: DataFrame, snaps
         F.coalesce("snap", F.lit(False)).alias("snap"), "last_remove"), bounds, stage)
 
 
-def replay_all(inv: Inventory, logs: dict[str, DataFrame], stage: Stager) -> tuple[DataFrame, Inventory]:
-    """Outcomes ``log, seq, status`` of every distinct request, and the inventory after the last one.
+def _with_ends(stays: DataFrame, met: DataFrame, bounds: list[int]) -> DataFrame:
+    """Add ``to_seq`` and ``ended_by``: the first request that ended each stay, and its kind."""
+    leaving = {"removed": (F.col("log") == "place_requests") & (F.col("action") == "remove"), "file_deleted": _deletes("file")}
+    for kind, condition in leaving.items():
+        events = met.where(condition).select("seq", "file_id")
+        stays = first_after(stays, events, "file_id", "_at", bounds).withColumnRenamed("ended_at", kind)
+    # A disk's delete still belongs to the epoch that it ends.
+    gone = met.where(_deletes("disk")).select("disk_id", "disk_epoch", F.col("seq").alias("disk_deleted"))
+    stays = stays.join(gone, ["disk_id", "disk_epoch"], "left")
+    kinds = [*leaving, "disk_deleted"]
+    to_seq = F.least(*kinds)
+    ended_by = F.coalesce(*[F.when(F.col(kind) == to_seq, kind) for kind in kinds])
+    return stays.withColumns({"to_seq": to_seq, "ended_by": ended_by}).drop(*kinds)
+
+
+class Replay(NamedTuple):
+    """What the merged logs did.
+
+    ``outcomes`` (log, seq, status) of every distinct request, the ``inventory`` after the
+    last one, and ``stays``: every time that a file was on a disk, with what began and ended it.
+    """
+
+    outcomes: DataFrame
+    inventory: Inventory
+    stays: DataFrame
+
+
+def replay_all(inv: Inventory, logs: dict[str, DataFrame], stage: Stager) -> Replay:
+    """Apply all logs, merged by ``seq``, to one inventory.
 
     Each request has the effect and status that its own log's job gives it, met by the
     inventory as all earlier requests of all logs left it.
@@ -193,11 +222,26 @@ def replay_all(inv: Inventory, logs: dict[str, DataFrame], stage: Stager) -> tup
              .withColumn("free_space", F.col("free_space") + F.coalesce("_delta", F.lit(0))))
     off = (met.where((F.col("log") == "place_requests") & (F.col("action") == "remove") | _deletes("file"))
            .groupBy("file_id").agg(F.max("seq").alias("_off")))
-    made = (placements.select("file_id", "disk_id", F.lit(NEVER).cast("long").alias("disk_epoch"), F.lit(FROM_SNAPSHOT).cast("long").alias("_at"))
-            .unionByName(folded.where("placed").select("file_id", "disk_id", F.col("epoch").alias("disk_epoch"), F.col("seq").alias("_at"))))
+    # An accepted add takes the file's size from the disk's free space.
+    made = (placements.join(stored["file"].select("file_id", "size"), "file_id", "left")
+            .select("file_id", "disk_id", F.lit(NEVER).cast("long").alias("disk_epoch"), F.lit(FROM_SNAPSHOT).cast("long").alias("_at"), "size")
+            .unionByName(folded.where("placed").select(
+                "file_id", "disk_id", F.col("epoch").alias("disk_epoch"), F.col("seq").alias("_at"), (-F.col("delta")).alias("size"))))
     placed = (_current(made, met, "disk").join(off, "file_id", "left")
               .where(F.col("_at") > F.coalesce("_off", F.lit(NEVER))).select("file_id", "disk_id"))
-    return outcomes, Inventory(
+    inventory = Inventory(
         files=final["file"].select(inv.files.columns), disks=disks.select(inv.disks.columns),
         rams=final["ram"].select(inv.rams.columns), placements=placed.select(inv.placements.columns),
         attachments=linked.select(inv.attachments.columns))
+    return Replay(outcomes, inventory, _with_ends(made, met, bounds))
+
+
+def placement_history(inv: Inventory, logs: dict[str, DataFrame], stage: Stager) -> DataFrame:
+    """Every stay of a file on a disk, numbered per file and disk in order of time.
+
+    ``from_seq`` is null for placements of the snapshot, ``to_seq`` and ``ended_by`` for those that last.
+    """
+    pair = Window.partitionBy("file_id", "disk_id").orderBy("_at")
+    return replay_all(inv, logs, stage).stays.select(
+        "file_id", "disk_id", F.row_number().over(pair).cast("long").alias("stay"), "size",
+        F.when(F.col("_at") != FROM_SNAPSHOT, F.col("_at")).alias("from_seq"), "to_seq", "ended_by")

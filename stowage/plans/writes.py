@@ -159,10 +159,19 @@ def replay_all_requests(spark: SparkSession, folder: str, out_dir: str | None =
     Writes the five final tables and returns ``log, seq, status`` of every request.
     """
     def apply(stage: Stager):
-        return replay.replay_all(load_inventory(spark, folder), {name: load_log(spark, folder, name) for name in LOGS}, stage)
+        done = replay.replay_all(load_inventory(spark, folder), {name: load_log(spark, folder, name) for name in LOGS}, stage)
+        return done.outcomes, done.inventory
     return run_write(spark, "replay_all_requests", apply, list(SNAPSHOT_SCHEMAS), ["log", *_STATUS], out_dir)
 
 
+def placement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stay of a file on a disk over the merged logs, with the requests that began and ended it."""
+    logs = {name: load_log(spark, folder, name) for name in LOGS}
+    for name in ("ram_requests", "link_requests"):  # these never move a file
+        logs[name] = logs[name].where(F.lit(False))
+    return replay.placement_history(load_inventory(spark, folder), logs, Stager(spark, new_work_dir(spark, "placement-history")))
+
+
 def request_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes per log and status after all logs are applied in one arrival order."""
     outcomes = replay_all_requests(spark, folder)

@@ -218,8 +218,8 @@ class Model:
         self.ledger[did][entry] += abs(change)
         self.ledger[did]["lowest_free"] = min(self.ledger[did]["lowest_free"], free + change)
 
-    def all_logs(self) -> set:
-        """(log, seq, status) of all logs, merged into one arrival order."""
+    def all_logs(self, watch=None) -> set:
+        """(log, seq, status) of all logs, merged into one arrival order; ``watch(log, request)`` follows each."""
         steps = {"file_requests": self.file_log, "disk_requests": self.disk_log, "ram_requests": self.ram_log,
                  "pair_requests": self.pair_log, "place_requests": self.place_log, "link_requests": self.link_log}
         merged = sorted(((r["seq"], log, r) for log in steps for r in self.requests(log)), key=lambda x: x[:2])
@@ -227,6 +227,8 @@ class Model:
         for seq, log, self.only in merged:
             status = steps[log]()[seq]
             out.add((log, seq, status[0] if isinstance(status, tuple) else status))
+            if watch:
+                watch(log, self.only)
         self.only = None
         return out
 
