@@ -20,6 +20,10 @@ from stowage.sources.parquet import read_table
 
 TABLES = list(SNAPSHOT_SCHEMAS)
 
+# The range of a size, four to each doubling.  It never falls as sizes grow, so a file that
+# fits a disk lies in the range of the disk's free space or in an earlier one.
+SIZE_RANGE = "CAST(FLOOR(4 * LOG2(GREATEST({0}, 0) + 1D)) AS INT)"
+
 # Derived relations over the five tables, in Spark SQL; {db} is the database.
 VIEWS = {
     "ram_per_disk": """
@@ -27,8 +31,13 @@ VIEWS = {
         FROM (SELECT DISTINCT ram_id, disk_id FROM {db}.ram_attachments) a
         JOIN {db}.ram_modules r ON r.ram_id = a.ram_id
         GROUP BY a.disk_id""",
-    "fit_pairs": """
-        SELECT d.disk_id, f.file_id FROM {db}.disks d JOIN {db}.stored_files f ON f.size <= d.free_space""",
+    "fit_pairs": f"""
+        SELECT d.disk_id, f.file_id
+        FROM (SELECT disk_id, free_space, EXPLODE(SEQUENCE(0, {SIZE_RANGE.format("free_space")})) AS size_range
+              FROM {{db}}.disks WHERE free_space IS NOT NULL) d
+        JOIN (SELECT file_id, size, {SIZE_RANGE.format("size")} AS size_range
+              FROM {{db}}.stored_files WHERE size IS NOT NULL) f
+          ON f.size_range = d.size_range AND f.size <= d.free_space""",
     "colocated_files": """
         SELECT DISTINCT a.file_id, b.file_id AS other_file_id, a.disk_id
         FROM {db}.file_placements a JOIN {db}.file_placements b

@@ -29,6 +29,9 @@ def test_mistyped_column_fails(spark, small_dir):
 def test_clear_keeps_schema_and_views_then_drop_twice(spark, small_dir, scratch):
     db = f"inv_{uuid.uuid4().hex[:8]}"
     catalog.install_inventory(spark, small_dir, db, f"{scratch}/{db}")
+    fits = spark.table(f"{db}.fit_pairs")
+    assert "NestedLoop" not in fits._jdf.queryExecution().toString() and "Cartesian" not in fits._jdf.queryExecution().toString()
+    assert frames_equal(fits, sql_result(duckdb_over(small_dir), reference_sql("fit_pairs"))) == (True, "ok")
     before = spark.table(f"{db}.disks").schema
     counts = {r.table_name: r.row_count for r in catalog.clear_inventory_tables(spark, db).collect()}
     assert counts == dict.fromkeys(catalog.TABLES, 0)
