@@ -2,16 +2,16 @@
 
 Replaying a request log needs, for every request, the state its key was in
 just before it: the effect of the latest earlier request on the same key.  A
-plain window partitioned by the key sends all requests of a hot key to one
-task.  Here the arrival order is cut into ranges (approximate quantiles of
-seq), and the scan runs in two levels:
+plain window partitioned by the key finds it, but sends all requests of a hot
+key to one task.  So the arrival order of keys with more than ``HOT_ROWS`` rows
+is cut into ranges (approximate quantiles of seq), and their scan runs in two levels:
 
 1. a window per (key, range) finds the latest earlier effect inside the range;
 2. a per-(key, range) summary, at most one row per range, carries the latest
    effect of all earlier ranges forward.
 
-A hot key is thereby split into as many tasks as there are ranges, and the
-carried summary is bounded by the number of ranges per key.
+A hot key is thereby split into as many tasks as there are ranges.  Hot keys are
+few whatever the data, as each has many rows, so their summary is small.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BRANCHES = 64
+HOT_ROWS = 100_000
 
 
 def range_bounds(df: DataFrame, order_col: str = "seq", ranges: int = 64,
@@ -73,22 +74,21 @@ def prefix_max_before(events: DataFrame, keys: list[str], values: dict[str, Colu
     """
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     tmp = {out: f"_v_{out}" for out in values}
-    keyed = events.where(has_key).withColumn("_rng", range_of(F.col(order_col), bounds))
-    for out, expr in values.items():
-        keyed = keyed.withColumn(tmp[out], expr)
+    keyed = events.where(has_key)
+    hot = keyed.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > HOT_ROWS).select(*keys, F.lit(True).alias("_hot"))
+    keyed = (keyed.withColumns({tmp[out]: expr for out, expr in values.items()}).join(F.broadcast(hot), keys, "left")
+             .withColumn("_rng", F.when(F.col("_hot"), range_of(F.col(order_col), bounds)).otherwise(0)))
 
     inside = Window.partitionBy(*keys, "_rng").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    scanned = keyed
-    for out in values:
-        scanned = scanned.withColumn(f"_in_{out}", F.max(tmp[out]).over(inside))
+    scanned = keyed.drop("_hot").withColumns({f"_in_{out}": F.max(tmp[out]).over(inside) for out in values})
 
-    # At most one summary row per (key, range): the carry never holds a hot key's rows.
-    summary = keyed.groupBy(*keys, "_rng").agg(*[F.max(tmp[o]).alias(f"_s_{o}") for o in values])
+    # At most one summary row per hot key and range: the carry never holds a hot key's rows.
+    summary = keyed.where("_hot").groupBy(*keys, "_rng").agg(*[F.max(tmp[o]).alias(f"_s_{o}") for o in values])
     carry = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, "_rng", *[F.max(f"_s_{o}").over(carry).alias(f"_c_{o}") for o in values])
 
-    out = scanned.join(summary, [*keys, "_rng"], "left")
+    out = scanned.join(F.broadcast(summary), [*keys, "_rng"], "left")
     for o in values:
         out = out.withColumn(o, F.greatest(f"_in_{o}", f"_c_{o}"))
     drop = ["_rng", *tmp.values(), *[f"_in_{o}" for o in values], *[f"_c_{o}" for o in values]]
@@ -129,19 +129,23 @@ def running_totals(events: DataFrame, keys: list[str], values: dict[str, Column]
         "_rng", *[f"_{kind}_{o}" for o in values for kind in ("v", "in", "n", "c", "l")])
 
 
-def first_after(rows: DataFrame, events: DataFrame, key: str, at: str, bounds: list[int]) -> DataFrame:
+def first_after(rows: DataFrame, events: DataFrame, key: str, at: str, bounds: list[int],
+                kinds: dict[str, Column] | None = None) -> DataFrame:
     """Add ``ended_at`` to ``rows``: the ``seq`` of the first of ``events`` with
     the same ``key`` later than the row's ``at``, or null.
 
+    With ``kinds``, a condition on events per name, one such column is added for each.
     Rows and events are scanned together from the end, so the work is linear
     however many of both a key has.
     """
-    back = -F.col(at)
-    both = (rows.withColumns({"_back": back, "_event": F.lit(None).cast("long")})
-            .unionByName(events.select(key, (-F.col("seq")).alias("_back"), (-F.col("seq")).alias("_event")), allowMissingColumns=True)
-            .withColumn("_is_row", F.col("_event").isNull()))
-    found = prefix_max_before(both, [key], {"_next": F.col("_event")}, [-b for b in reversed(bounds)], "_back")
-    return found.where("_is_row").withColumn("ended_at", -F.col("_next")).drop("_back", "_event", "_is_row", "_next")
+    kinds = kinds or {"ended_at": F.lit(True)}
+    back = -F.col("seq")
+    both = (rows.withColumns({"_back": -F.col(at), "_is_row": F.lit(True)})
+            .unionByName(events.select(key, back.alias("_back"), F.lit(False).alias("_is_row"),
+                                       *[F.when(of, back).alias(f"_event_{kind}") for kind, of in kinds.items()]), allowMissingColumns=True))
+    found = prefix_max_before(both, [key], {f"_next_{kind}": F.col(f"_event_{kind}") for kind in kinds}, [-b for b in reversed(bounds)], "_back")
+    return (found.where("_is_row").withColumns({kind: -F.col(f"_next_{kind}") for kind in kinds})
+            .drop("_back", "_is_row", *[f"_{part}_{kind}" for kind in kinds for part in ("event", "next")]))
 
 
 def order_bounds(df: DataFrame, order_col: str = "seq") -> list[int]:

@@ -62,13 +62,13 @@ def _deletes(entity: str) -> Column:
 def _meet(requests: DataFrame, entity: str, stored: DataFrame, bounds: list[int]) -> DataFrame:
     """Add ``<entity>_epoch`` and ``<entity>_present``: what each request finds at its key."""
     key = f"{entity}_id"
-    events = {"_came": F.when(_inserts(entity), F.col("seq")), "_went": F.when(_deletes(entity), F.col("seq"))}
-    scanned = prefix_max_before(requests, [key], events, bounds)
-    known = stored.select(key, F.lit(True).alias("_stored"))
+    # A stored row counts as an insert before the first request.
+    known = stored.select(key, F.lit(FROM_SNAPSHOT).cast("long").alias("seq"), F.lit(True).alias("_stored"))
+    both = requests.withColumn("_stored", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    events = {"_came": F.when(F.col("_stored") | _inserts(entity), F.col("seq")), "_went": F.when(_deletes(entity), F.col("seq"))}
     epoch = F.coalesce("_went", F.lit(NEVER))
-    present = F.coalesce(F.col("_came") > epoch, F.lit(False)) | (F.col("_went").isNull() & F.col("_stored").isNotNull())
-    return (scanned.join(known, key, "left")
-            .withColumns({f"{entity}_epoch": epoch.cast("long"), f"{entity}_present": present})
+    return (prefix_max_before(both, [key], events, bounds).where(~F.col("_stored"))
+            .withColumns({f"{entity}_epoch": epoch.cast("long"), f"{entity}_present": F.coalesce(F.col("_came") > epoch, F.lit(False))})
             .drop("_came", "_went", "_stored"))
 
 
@@ -135,19 +135,21 @@ def _replay_links(met: DataFrame, snapshot: DataFrame, bounds: list[int]) -> tup
 def _replay_placements(met: DataFrame, files: DataFrame, disks: DataFrame, snapshot: DataFrame,
                        bounds: list[int], stage: Stager) -> DataFrame:
     """The fold of all placement requests and file deletes that may move a disk's free space."""
-    off = (F.col("log") == "place_requests") & (F.col("action") == "remove") | _deletes("file")
-    moves = met.where(F.col("log").isin("place_requests", "file_requests"))
-    moves = prefix_max_before(moves, ["file_id"], {"_off": F.when(off, F.col("seq"))}, bounds)
+    placing, pair = F.col("log") == "place_requests", ["file_id", "file_epoch", "disk_id", "disk_epoch"]
+    off = placing & (F.col("action") == "remove") | _deletes("file")
+    moves = met.where(placing | _deletes("file")).select(
+        "seq", *pair, "file_present", "disk_present", placing.alias("placing"), F.when(off, F.col("seq")).alias("off"),
+        F.when(placing & (F.col("action") == "add"), ADD).otherwise(REMOVE).cast("int").alias("kind"))
+    moves = prefix_max_before(moves, ["file_id"], {"_off": F.col("off")}, bounds)
     moves = moves.withColumn("last_remove", F.coalesce("_off", F.lit(NEVER)).cast("long"))
-    named = moves.where((F.col("log") == "place_requests") & F.col("file_present") & F.col("disk_present"))
-    kind = F.when(F.col("action") == "add", ADD).otherwise(REMOVE).cast("int").alias("kind")
-    pair = ["file_id", "file_epoch", "disk_id", "disk_epoch"]
+    named = moves.where(F.col("placing") & F.col("file_present") & F.col("disk_present"))
     never = F.lit(NEVER).cast("long")
     placed = snapshot.select("file_id", never.alias("file_epoch"), "disk_id", never.alias("disk_epoch"))
-    holders = placed.unionByName(named.where("action = 'add'").select(*pair)).distinct()
-    deletes = moves.where(_deletes("file") & F.col("file_present")).select("seq", "file_id", "file_epoch", "last_remove")
-    ends = holders.join(deletes, ["file_id", "file_epoch"]).select("seq", *pair, F.lit(REMOVE).cast("int").alias("kind"), "last_remove")
-    rows = (named.select("seq", *pair, kind, "last_remove").unionByName(ends)
+    # Only the disks of deleted files are made distinct, not those of all files.
+    deletes = moves.where(~F.col("placing") & F.col("file_present")).select("seq", "file_id", "file_epoch", "kind", "last_remove")
+    ends = (placed.unionByName(named.where(F.col("kind") == ADD).select(*pair)).join(deletes, ["file_id", "file_epoch"])
+            .select("seq", *pair, "kind", "last_remove").distinct())
+    rows = (named.select("seq", *pair, "kind", "last_remove").unionByName(ends)
             .join(files.select("file_id", "file_epoch", "size"), ["file_id", "file_epoch"])
             .join(disks.select("disk_id", "disk_epoch", F.col("free_space").alias("free0")), ["disk_id", "disk_epoch"])
             .join(snapshot.select("file_id", "disk_id", never.alias("disk_epoch"), F.lit(True).alias("snap")),
@@ -160,9 +162,7 @@ def _replay_placements(met: DataFrame, files: DataFrame, disks: DataFrame, snaps
 def _with_ends(stays: DataFrame, met: DataFrame, bounds: list[int]) -> DataFrame:
     """Add ``to_seq`` and ``ended_by``: the first request that ended each stay, and its kind."""
     leaving = {"removed": (F.col("log") == "place_requests") & (F.col("action") == "remove"), "file_deleted": _deletes("file")}
-    for kind, condition in leaving.items():
-        events = met.where(condition).select("seq", "file_id")
-        stays = first_after(stays, events, "file_id", "_at", bounds).withColumnRenamed("ended_at", kind)
+    stays = first_after(stays, met.where(leaving["removed"] | leaving["file_deleted"]), "file_id", "_at", bounds, leaving)
     # A disk's delete still belongs to the epoch that it ends.
     gone = met.where(_deletes("disk")).select("disk_id", "disk_epoch", F.col("seq").alias("disk_deleted"))
     stays = stays.join(gone, ["disk_id", "disk_epoch"], "left")
@@ -197,8 +197,7 @@ def replay_all(inv: Inventory, logs: dict[str, DataFrame], stage: Stager) -> Rep
     merged = merged.join(_accepted_pairs(merged, stored, bounds, stage), "seq", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     met = merged
     for entity, table in stored.items():
-        met = _meet(met, entity, table, bounds)
-    met = stage(met, "met")
+        met = stage(_meet(met, entity, table, bounds), f"met-{entity}")
     rows = {entity: _stored_rows(met, entity, table) for entity, table in stored.items()}
 
     placements = unique_by_key(inv.placements.select("file_id", "disk_id"), ["file_id", "disk_id"])

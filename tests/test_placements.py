@@ -8,7 +8,8 @@ import pytest
 
 from pyspark.sql import functions as F
 from sequential_model import Model
-from stowage.functions.scan import first_after, running_totals
+from stowage.functions import scan
+from stowage.functions.scan import first_after, prefix_max_before, running_totals
 from stowage.operators import admission
 from stowage.plans import writes
 
@@ -72,7 +73,9 @@ def test_running_totals_over_ranges(spark):
         sums[k] = total + v, min(low, total + v)
 
 
-def test_first_remove_after_each_placement(spark):
+@pytest.mark.parametrize("hot", [scan.HOT_ROWS, 90, 0])
+def test_first_remove_after_each_placement(spark, monkeypatch, hot):
+    monkeypatch.setattr(scan, "HOT_ROWS", hot)
     rng = random.Random(4)
     placed = [(f, at) for f in range(4) for at in [-1, -1, *rng.sample(range(0, 1000, 2), 60)]]
     removes = [(f, seq) for f in range(3) for seq in rng.sample(range(1, 1000, 2), 50)]
@@ -82,6 +85,25 @@ def test_first_remove_after_each_placement(spark):
     assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, expected))
 
 
+@pytest.mark.parametrize("hot", [scan.HOT_ROWS, 50])
+def test_only_hot_keys_are_cut_into_ranges(spark, monkeypatch, hot):
+    monkeypatch.setattr(scan, "HOT_ROWS", hot)
+    rng = random.Random(6)
+    keys = [None if n % 10 == 0 else 1 if n % 2 else rng.randrange(2, 60) for n in range(400)]  # key 1 is hot
+    table = spark.createDataFrame(list(zip(keys, range(400), strict=True)), "k long, seq long")
+    event = F.when(F.col("seq") % 7 == 0, F.col("seq"))
+    scanned = prefix_max_before(table, ["k"], {"last": event}, [100, 200, 300])
+    expected = {(k, n, max((m for m in range(0, n, 7) if keys[m] == k), default=None) if k else None) for n, k in enumerate(keys)}
+    assert {(r["k"], r["seq"], r["last"]) for r in scanned.collect()} == expected and scanned.count() == 400
+
+
+def test_scan_joins_only_small_summaries(spark, capsys):
+    table = spark.range(50).selectExpr("id % 9 as k", "id as seq")
+    prefix_max_before(table, ["k"], {"last": F.col("seq")}, [20]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
+
+
 @pytest.mark.parametrize(("name", "hot"), [("sf0.001", admission.HOT_REQUESTS), ("odd", 20)])
 def test_ledger_equals_sequential_model(spark, data_root, monkeypatch, name, hot):
     monkeypatch.setattr(admission, "HOT_REQUESTS", hot)
