@@ -152,7 +152,7 @@ def _fold_disks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     moved = 0
     placed_at: dict[int, int] = {}
     for pdf in batches:
-        out = []
+        answers, deltas = [], []
         columns = ["disk_id", "epoch", "seq", "file_id", "kind", "size", "free0", "known", "snap", "last_remove", "status"]
         for d, e, seq, f, kind, size, free0, known, snap, last_remove, settled in zip(*[pdf[c].tolist() for c in columns], strict=True):
             if d != disk or e != epoch:
@@ -172,8 +172,10 @@ def _fold_disks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             else:
                 delta, placed_at[f] = -size, seq
             moved += delta
-            out.append((seq, d, e, f, kind, status, delta, kind == ADD and status == OK))
-        yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
+            answers.append(status)
+            deltas.append(delta)
+        out = pdf.loc[pdf["status"].isna(), ["seq", "disk_id", "epoch", "file_id", "kind"]].assign(status=answers, delta=deltas)
+        yield out.assign(placed=(out["kind"] == ADD) & (out["status"] == OK))
 
 
 def settle_clear_cases(rows: DataFrame, bounds: list[int]) -> DataFrame:
@@ -234,46 +236,51 @@ class Placements(NamedTuple):
 
     ``decided`` (seq, status) are requests that touch no disk, ``folded`` all others.
     ``stays`` (file_id, disk_id, ended_at) are all placements there have been, with the
-    seq of the remove that ended each.
+    seq of the remove that ended each; ``final`` (file_id, disk_id) those that none ended.
     """
 
     decided: DataFrame
     folded: DataFrame
     stays: DataFrame
+    final: DataFrame
 
 
 def replay_placements(inv: Inventory, log: DataFrame, action: str | None, stage: Callable[[DataFrame, str], DataFrame]) -> Placements:
     """Apply a placement log's requests in seq order; with ``action``, only those."""
-    reqs = distinct_requests(log if action is None else log.where(F.col("action") == action)).select(
-        "seq", "action", "file_id", "disk_id")
+    # Without text, copies are dropped by hashing; with it, they would be sorted first.
+    kind = F.when(F.col("action") == "add", ADD).when(F.col("action") == "remove", REMOVE).cast("int")
+    log = log if action is None else log.where(F.col("action") == action)
+    reqs = stage(distinct_requests(log.select("seq", kind.alias("kind"), "file_id", "disk_id")), "requests")
     files = unique_by_key(inv.files.select("file_id", "size"), ["file_id"])
     disks = unique_by_key(inv.disks.select("disk_id", F.col("free_space").alias("free0")), ["disk_id"])
     snap_pairs = unique_by_key(inv.placements.select("file_id", "disk_id"), ["file_id", "disk_id"])
 
-    is_remove = (F.col("action") == "remove") & F.col("file_id").isNotNull()
-    bounds = order_bounds(log)
+    is_remove = (F.col("kind") == REMOVE) & F.col("file_id").isNotNull()
+    bounds = order_bounds(reqs)
     scanned = prefix_max_before(reqs, ["file_id"], {"_lr": F.when(is_remove, F.col("seq"))}, bounds)
     scanned = (scanned.join(files, "file_id", "left").join(disks, "disk_id", "left")
                .join(snap_pairs.withColumn("snap", F.lit(True)), ["file_id", "disk_id"], "left"))
-    is_add = F.col("action") == "add"
+    is_add = F.col("kind") == ADD
     live = (F.col("file_id").isNotNull() & F.col("disk_id").isNotNull() & F.col("size").isNotNull() & F.col("free0").isNotNull()
-            & (is_add | F.col("action").eqNullSafe("remove")))
+            & F.col("kind").isNotNull())
 
     # Only requests that can move free space are folded; the rest are decided here.
     folded = fold_placements(
         scanned.where(live).select(
-            "seq", "disk_id", F.lit(NEVER).cast("long").alias("epoch"), "file_id",
-            F.when(is_add, F.lit(ADD)).otherwise(F.lit(REMOVE)).cast("int").alias("kind"),
-            "size", "free0", F.coalesce("snap", F.lit(False)).alias("snap"),
-            F.coalesce("_lr", F.lit(NEVER)).alias("last_remove")), bounds, stage)
+            "seq", "disk_id", F.lit(NEVER).cast("long").alias("epoch"), "file_id", "kind", "size", "free0",
+            F.coalesce("snap", F.lit(False)).alias("snap"), F.coalesce("_lr", F.lit(NEVER)).alias("last_remove")), bounds, stage)
     decided = scanned.where(~live).select(
         "seq", F.when(is_add & (F.col("file_id").isNull() | F.col("disk_id").isNull()), F.lit(BAD_PARAMS))
         .when(is_add, F.lit(NOT_EXISTS)).otherwise(F.lit(OK)).alias("status"))
 
     made = (snap_pairs.select("file_id", "disk_id", F.lit(FROM_SNAPSHOT).cast("long").alias("_at"))
             .unionByName(folded.where("placed").select("file_id", "disk_id", F.col("seq").alias("_at"))))
-    stays = first_after(made, reqs.where(is_remove), "file_id", "_at", bounds).drop("_at")
-    return Placements(decided, folded, stage(stays, "stays"))
+    removes = reqs.where(is_remove)
+    stays = first_after(made, removes.select("seq", "file_id"), "file_id", "_at", bounds).drop("_at")
+    # What is left follows from each file's last remove, without a scan of all removes.
+    final = (made.join(removes.groupBy("file_id").agg(F.max("seq").alias("_off")), "file_id", "left")
+             .where(F.col("_at") > F.coalesce("_off", F.lit(NEVER))).select("file_id", "disk_id"))
+    return Placements(decided, folded, stays, final)
 
 
 def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
@@ -296,12 +303,11 @@ def apply_place_log(inv: Inventory, log: DataFrame, action: str | None = None,
                 .join(links, "seq", "left")
                 .select("seq", "status", "refunded", F.coalesce("_links", F.lit(0)).cast("long").alias("links_removed")))
 
-    final = done.stays.where("ended_at is null").select("file_id", "disk_id").dropDuplicates(["file_id", "disk_id"])
     moved = done.folded.groupBy("disk_id").agg(F.sum("delta").alias("_delta"))
     new_disks = (inv.disks.join(moved, "disk_id", "left")
                  .withColumn("free_space", F.col("free_space") + F.coalesce("_delta", F.lit(0)))
                  .select(inv.disks.columns))
-    return outcomes, inv.with_(placements=final.select(inv.placements.columns), disks=new_disks)
+    return outcomes, inv.with_(placements=done.final.select(inv.placements.columns), disks=new_disks)
 
 
 def disk_space_ledger(inv: Inventory, log: DataFrame, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:

@@ -12,6 +12,8 @@ from stowage.functions import scan
 from stowage.functions.scan import first_after, prefix_max_before, running_totals
 from stowage.operators import admission
 from stowage.plans import writes
+from stowage.session import Stager
+from stowage.sources.parquet import load_inventory, load_log
 
 ROWS = "seq long, disk_id long, epoch long, file_id long, kind int, size long, free0 long, snap boolean, last_remove long"
 
@@ -117,3 +119,20 @@ def test_ledger_equals_sequential_model(spark, data_root, monkeypatch, name, hot
         assert got[d] == {"disk_id": d, "closing_free": closing} | {e: model.ledger[d][e] for e in entries}
         assert closing == got[d]["opening_free"] - got[d]["taken"] + got[d]["refunded"]
         assert 0 <= got[d]["lowest_free"] <= closing
+
+
+def test_final_placements_need_no_scan_of_all_stays(spark, small_dir, scratch, capsys):
+    written, stager = [], Stager(spark, scratch)
+
+    def stage(df, name):
+        written.append(name)
+        return stager(df, name)
+
+    log = load_log(spark, small_dir, "place_requests")
+    _, after = admission.apply_place_log(load_inventory(spark, small_dir), log, None, stage)
+    after.placements.explain()
+    assert "Window" not in capsys.readouterr().out and "stays" not in written
+    model = Model(small_dir)
+    model.place_log()
+    assert sorted(map(tuple, after.placements.select("file_id", "disk_id").collect())) == sorted(
+        (f, d) for f, disks in model.disks_of.items() for d in disks)
