@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 BRANCHES = 64
 HOT_ROWS = 100_000
+BUCKETS = 1 << 16
 
 
 def range_bounds(df: DataFrame, order_col: str = "seq", ranges: int = 64,
@@ -62,6 +63,18 @@ def range_of(col: Column, bounds: list[int]) -> Column:
     return before + F.size(F.filter(block, lambda b: b < col))
 
 
+def _hot_keys(keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with more than ``HOT_ROWS`` rows, marked ``_hot``.
+
+    Rows are first counted per bucket of keys, which moves little data.  Only the keys
+    of buckets with that many rows are then counted one by one.
+    """
+    rows = keyed.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).alias("_bucket"))
+    full = rows.groupBy("_bucket").count().where(F.col("count") > HOT_ROWS).select("_bucket")
+    return (rows.join(F.broadcast(full), "_bucket", "left_semi").groupBy(*keys).count()
+            .where(F.col("count") > HOT_ROWS).select(*keys, F.lit(True).alias("_hot")))
+
+
 def prefix_max_before(events: DataFrame, keys: list[str], values: dict[str, Column],
                       bounds: list[int], order_col: str = "seq") -> DataFrame:
     """Add one column per entry of ``values``: the largest value of that
@@ -75,8 +88,7 @@ def prefix_max_before(events: DataFrame, keys: list[str], values: dict[str, Colu
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     tmp = {out: f"_v_{out}" for out in values}
     keyed = events.where(has_key)
-    hot = keyed.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > HOT_ROWS).select(*keys, F.lit(True).alias("_hot"))
-    keyed = (keyed.withColumns({tmp[out]: expr for out, expr in values.items()}).join(F.broadcast(hot), keys, "left")
+    keyed = (keyed.withColumns({tmp[out]: expr for out, expr in values.items()}).join(F.broadcast(_hot_keys(keyed, keys)), keys, "left")
              .withColumn("_rng", F.when(F.col("_hot"), range_of(F.col(order_col), bounds)).otherwise(0)))
 
     inside = Window.partitionBy(*keys, "_rng").orderBy(order_col).rowsBetween(

@@ -30,7 +30,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,10 +210,10 @@ def settle_clear_cases(rows: DataFrame, bounds: list[int]) -> DataFrame:
 def fold_placements(rows: DataFrame, bounds: list[int], stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Status, change of free space and placing of each row, as if applied one at a time.
 
+    The ``rows`` are read several times, so they should be stored.
     Disks with up to ``HOT_REQUESTS`` rows are folded as they are.  On hotter ones, clear cases are settled first.
     """
     disk, pair = ["disk_id", "epoch"], ["disk_id", "epoch", "file_id"]
-    rows = stage(rows, "placement-rows")
     hot = stage(rows.groupBy(*disk).count().where(F.col("count") > HOT_REQUESTS).select(*disk), "hot-disks")
     done = None
     if not hot.isEmpty():
@@ -245,21 +245,36 @@ class Placements(NamedTuple):
     final: DataFrame
 
 
+def _with_sizes(reqs: DataFrame, files: DataFrame, values: dict[str, Column], bounds: list[int]) -> DataFrame:
+    """``prefix_max_before`` per file, and the stored ``size`` of each request's file.
+
+    The files take part in the scan, ahead of all requests, so the requests aren't moved again to look them up.
+    Of copies of a file the smallest size counts, and none if one has no size.
+    """
+    stored = files.where(F.col("file_id").isNotNull()).select(
+        "file_id", F.lit(-(1 << 63)).cast("long").alias("seq"), F.lit(True).alias("_stored"), "size")
+    both = reqs.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    # The complement of a number falls as the number rises, and never overflows.
+    sizes = {"_most": F.when(F.col("_stored"), F.bitwise_not("size")), "_blank": F.when(F.col("_stored") & F.col("size").isNull(), 1)}
+    return (prefix_max_before(both, ["file_id"], values | sizes, bounds).where(~F.col("_stored"))
+            .withColumn("size", F.when(F.col("_blank").isNull(), F.bitwise_not("_most"))).drop("_stored", "_most", "_blank"))
+
+
 def replay_placements(inv: Inventory, log: DataFrame, action: str | None, stage: Callable[[DataFrame, str], DataFrame]) -> Placements:
     """Apply a placement log's requests in seq order; with ``action``, only those."""
     # Without text, copies are dropped by hashing; with it, they would be sorted first.
     kind = F.when(F.col("action") == "add", ADD).when(F.col("action") == "remove", REMOVE).cast("int")
     log = log if action is None else log.where(F.col("action") == action)
     reqs = stage(distinct_requests(log.select("seq", kind.alias("kind"), "file_id", "disk_id")), "requests")
-    files = unique_by_key(inv.files.select("file_id", "size"), ["file_id"])
     disks = unique_by_key(inv.disks.select("disk_id", F.col("free_space").alias("free0")), ["disk_id"])
     snap_pairs = unique_by_key(inv.placements.select("file_id", "disk_id"), ["file_id", "disk_id"])
 
     is_remove = (F.col("kind") == REMOVE) & F.col("file_id").isNotNull()
     bounds = order_bounds(reqs)
-    scanned = prefix_max_before(reqs, ["file_id"], {"_lr": F.when(is_remove, F.col("seq"))}, bounds)
-    scanned = (scanned.join(files, "file_id", "left").join(disks, "disk_id", "left")
+    scanned = _with_sizes(reqs, inv.files, {"_lr": F.when(is_remove, F.col("seq"))}, bounds)
+    scanned = (scanned.join(disks, "disk_id", "left")
                .join(snap_pairs.withColumn("snap", F.lit(True)), ["file_id", "disk_id"], "left"))
+    scanned = stage(scanned, "placement-rows")
     is_add = F.col("kind") == ADD
     live = (F.col("file_id").isNotNull() & F.col("disk_id").isNotNull() & F.col("size").isNotNull() & F.col("free0").isNotNull()
             & F.col("kind").isNotNull())
@@ -273,13 +288,17 @@ def replay_placements(inv: Inventory, log: DataFrame, action: str | None, stage:
         "seq", F.when(is_add & (F.col("file_id").isNull() | F.col("disk_id").isNull()), F.lit(BAD_PARAMS))
         .when(is_add, F.lit(NOT_EXISTS)).otherwise(F.lit(OK)).alias("status"))
 
-    made = (snap_pairs.select("file_id", "disk_id", F.lit(FROM_SNAPSHOT).cast("long").alias("_at"))
-            .unionByName(folded.where("placed").select("file_id", "disk_id", F.col("seq").alias("_at"))))
+    def made(snapshot: DataFrame) -> DataFrame:
+        return (snapshot.select("file_id", "disk_id", F.lit(FROM_SNAPSHOT).cast("long").alias("_at"))
+                .unionByName(folded.where("placed").select("file_id", "disk_id", F.col("seq").alias("_at"))))
+
     removes = reqs.where(is_remove)
-    stays = first_after(made, removes.select("seq", "file_id"), "file_id", "_at", bounds).drop("_at")
-    # What is left follows from each file's last remove, without a scan of all removes.
-    final = (made.join(removes.groupBy("file_id").agg(F.max("seq").alias("_off")), "file_id", "left")
-             .where(F.col("_at") > F.coalesce("_off", F.lit(NEVER))).select("file_id", "disk_id"))
+    stays = first_after(made(snap_pairs), removes.select("seq", "file_id"), "file_id", "_at", bounds).drop("_at")
+    # What is left follows from each file's last remove, without a scan of all removes.  Copies of a
+    # stored placement are dropped last, where the rows of a file are together already.
+    links = inv.placements.where(F.col("file_id").isNotNull() & F.col("disk_id").isNotNull())
+    final = (made(links).join(removes.groupBy("file_id").agg(F.max("seq").alias("_off")), "file_id", "left")
+             .where(F.col("_at") > F.coalesce("_off", F.lit(NEVER))).select("file_id", "disk_id").dropDuplicates(["file_id", "disk_id"]))
     return Placements(decided, folded, stays, final)
 
 

@@ -154,9 +154,9 @@ def _replay_placements(met: DataFrame, files: DataFrame, disks: DataFrame, snaps
             .join(disks.select("disk_id", "disk_epoch", F.col("free_space").alias("free0")), ["disk_id", "disk_epoch"])
             .join(snapshot.select("file_id", "disk_id", never.alias("disk_epoch"), F.lit(True).alias("snap")),
                   ["file_id", "disk_id", "disk_epoch"], "left"))
-    return fold_placements(rows.select(
+    return fold_placements(stage(rows.select(
         "seq", "disk_id", F.col("disk_epoch").alias("epoch"), "file_id", "kind", "size", "free0",
-        F.coalesce("snap", F.lit(False)).alias("snap"), "last_remove"), bounds, stage)
+        F.coalesce("snap", F.lit(False)).alias("snap"), "last_remove"), "placement-rows"), bounds, stage)
 
 
 def _with_ends(stays: DataFrame, met: DataFrame, bounds: list[int]) -> DataFrame:

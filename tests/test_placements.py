@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sequential_model import Model
 from stowage.functions import scan
 from stowage.functions.scan import first_after, prefix_max_before, running_totals
+from stowage.inventory import Inventory
 from stowage.operators import admission
 from stowage.plans import writes
 from stowage.session import Stager
@@ -136,3 +137,15 @@ def test_final_placements_need_no_scan_of_all_stays(spark, small_dir, scratch, c
     model.place_log()
     assert sorted(map(tuple, after.placements.select("file_id", "disk_id").collect())) == sorted(
         (f, d) for f, disks in model.disks_of.items() for d in disks)
+
+
+def test_requests_are_scanned_once(spark, scratch):
+    files = spark.createDataFrame([(1, "a", 5), (1, "a", 3), (2, "a", None), (3, "a", 9), (None, "a", 1)], "file_id long, file_type string, size long")
+    disks = spark.createDataFrame([(7, "c", 1, 10, 1)], "disk_id long, company string, speed long, free_space long, cost long")
+    links = spark.createDataFrame([(3, 7), (3, 7)], "file_id long, disk_id long")
+    log = spark.createDataFrame([(s, "add", f, 7) for s, f in enumerate([1, 2, 3, 4, None, 1])], "seq long, action string, file_id long, disk_id long")
+    outcomes, after = admission.apply_place_log(Inventory(files, disks, None, links, None), log, None, Stager(spark, scratch))
+    statuses = {r["seq"]: r["status"] for r in outcomes.collect()}
+    assert statuses == {0: "OK", 1: "NOT_EXISTS", 2: "BAD_PARAMS", 3: "NOT_EXISTS", 4: "BAD_PARAMS", 5: "ALREADY_EXISTS"}
+    assert sorted(map(tuple, after.placements.collect())) == [(1, 7), (3, 7)]
+    assert spark.read.parquet(f"{scratch}/stage/placement-rows").count() == log.count()
